@@ -82,3 +82,19 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(path)
     _SHIPPED.add(key)
+
+
+def output_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's written tables.
+
+    The base is ``kernelwise.output.dir`` when set, else an ``outputs``
+    folder beside the checkpoints (shared storage on a cluster).  Each call
+    gets its own sub-folder, so reruns never overwrite earlier output.
+    """
+    import os
+    import uuid
+
+    base = spark.conf.get("kernelwise.output.dir", None)
+    if not base:
+        base = checkpoint_dir(spark).rstrip("/") + "/outputs"
+    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
