@@ -170,3 +170,33 @@ def coral_map(train: DataFrame, test: DataFrame, dim: int, reg: float = 1e-3, fe
     eye = np.eye(dim) * reg
     a = _sym_power(s_tr + eye, -0.5) @ _sym_power(s_te + eye, 0.5)
     return m_tr, a
+
+
+def apply_linear(df: DataFrame, matrix, offset=None, out_offset=None, features: str = "features",
+                 out: str = "features") -> DataFrame:
+    """Rows mapped to (x - offset) @ matrix + out_offset in Arrow batches.
+
+    A d x q product written as column expressions is d*q generated terms,
+    past the size whole-stage codegen compiles; one NumPy product per batch
+    keeps the work vectorised at any width.
+    """
+    ship_package(df.sparkSession)
+    m = np.asarray(matrix, dtype=float)
+    d = m.shape[0]
+    shift = np.zeros(d) if offset is None else np.asarray(offset, dtype=float)
+    lift = np.zeros(m.shape[1]) if out_offset is None else np.asarray(out_offset, dtype=float)
+    fields = [f for f in df.schema.fields if f.name != out]
+    schema = T.StructType(fields + [T.StructField(out, T.ArrayType(T.DoubleType()))])
+    src = features
+
+    def fn(batches):
+        for b in batches:
+            col = b.column(src)
+            x = col.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d) if len(col) else np.zeros((0, d))
+            y = (x - shift) @ m + lift
+            offsets = pa.array(np.arange(len(y) + 1, dtype=np.int32) * m.shape[1])
+            arr = pa.ListArray.from_arrays(offsets, pa.array(y.reshape(-1)))
+            cols = [b.column(f.name) for f in fields] + [arr]
+            yield pa.RecordBatch.from_arrays(cols, names=[f.name for f in fields] + [out])
+
+    return df.mapInArrow(fn, schema)
