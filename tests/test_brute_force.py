@@ -273,3 +273,62 @@ def test_best_run_per_experiment_matches_run_history(spark, root):
         top = g.sort_values(["accuracy", "timestamp_utc", "run_id"], ascending=[False, True, True]).iloc[0]
         assert b["run_id"] == top["run_id"] and b["runs"] == len(g)
     assert len(best) == usable["experiment_name"].nunique()
+
+
+# ---------------------------------------------------------------- assignments
+
+def test_stratified_folds_and_split_laws(spark, root):
+    from kernelwise.plans import sampling
+
+    tr, _ = _clean(root)
+    labels = tr.set_index("row_id")["label"]
+    for k in (3, 5, 10):
+        f = sampling.stratified_folds(spark, root, k=k).toPandas()
+        assert f["row_id"].is_unique and set(f["row_id"]) == set(tr["row_id"])
+        assert f["fold"].between(0, k - 1).all()
+        f["label"] = f["row_id"].map(labels)
+        per = f.groupby(["label", "fold"]).size().unstack(fill_value=0).reindex(columns=range(k), fill_value=0)
+        assert (per.max(axis=1) - per.min(axis=1)).max() <= 1
+        sizes = f.groupby("fold").size().reindex(range(k), fill_value=0)
+        assert sizes.max() - sizes.min() <= tr["label"].nunique()
+    again = sampling.stratified_folds(spark, root).toPandas().set_index("row_id")["fold"]
+    first = sampling.stratified_folds(spark, root).toPandas().set_index("row_id")["fold"]
+    assert again.sort_index().equals(first.sort_index())
+    s = sampling.stratified_split(spark, root).toPandas()
+    s["label"] = s["row_id"].map(labels)
+    for label, g in s.groupby("label"):
+        assert abs((g["part"] == "holdout").sum() - 0.2 * len(g)) <= 1
+    assert abs((s["part"] == "holdout").sum() - 0.2 * len(s)) <= tr["label"].nunique()
+
+
+def test_training_sample_sizes(spark, root):
+    from kernelwise.plans import sampling
+
+    tr, _ = _clean(root)
+    ids = set(tr["row_id"])
+    a = sampling.training_sample(spark, root, n=300).toPandas()
+    assert len(a) == 300 and a["row_id"].is_unique and set(a["row_id"]) <= ids
+    assert sorted(a["draw"]) == list(range(1, 301))
+    every = sampling.training_sample(spark, root, n=len(ids) + 50).toPandas()
+    assert set(every["row_id"]) == ids
+    b = sampling.training_sample(spark, root, n=5000, replace=True).toPandas()
+    assert len(b) == 5000 and set(b["row_id"]) <= ids and b["draw"].is_unique
+    assert b["row_id"].nunique() < 5000
+
+
+def test_pagerank_equals_power_iteration(spark):
+    from kernelwise.plans.graph import pagerank
+
+    rng = np.random.default_rng(1)
+    n = 300
+    edges = sorted({(min(i, int(j)), max(i, int(j))) for i in range(n) for j in rng.choice(n, 6, replace=False) if i != j})
+    got = pagerank(spark.createDataFrame(edges, "src long, dst long")).toPandas().sort_values("node")
+    a = np.zeros((n, n))
+    for s, d in edges:
+        a[s, d] = a[d, s] = 1
+    p = a / a.sum(axis=1, keepdims=True)
+    r = np.full(n, 1.0 / n)
+    for _ in range(3000):
+        r = 0.15 / n + 0.85 * (p.T @ r)
+    assert np.allclose(got["pr"].to_numpy(), r, rtol=1e-6)
+    assert math.isclose(got["pr"].sum(), 1.0, rel_tol=1e-9)
