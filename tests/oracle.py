@@ -67,6 +67,12 @@ def _missing(v):
     return isinstance(v, (float, np.floating)) and math.isnan(v)
 
 
+def _utc(v):
+    """Naive UTC timestamp; Spark returns naive UTC times, DuckDB zone-aware ones."""
+    t = pd.Timestamp(v)
+    return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+
+
 def _close(a, b, rel, where):
     na = _missing(a)
     nb = _missing(b)
@@ -82,6 +88,6 @@ def _close(a, b, rel, where):
         assert math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9), f"{where}: {a!r} vs {b!r}"
         return
     if isinstance(a, pd.Timestamp) or isinstance(b, pd.Timestamp):
-        assert pd.Timestamp(a).tz_localize(None) == pd.Timestamp(b).tz_localize(None) if pd.Timestamp(a).tzinfo and pd.Timestamp(b).tzinfo else pd.Timestamp(a) == pd.Timestamp(b), f"{where}: {a!r} vs {b!r}"
+        assert _utc(a) == _utc(b), f"{where}: {a!r} vs {b!r}"
         return
     assert a == b, f"{where}: {a!r} vs {b!r}"
