@@ -276,3 +276,105 @@ def uncertain_samples(spark: SparkSession, root: str, gap_low: float = 0.10, gap
 
 def lid_soft_vote_input(spark: SparkSession, root: str) -> DataFrame:
     return S.soft_vote(_test_scores(spark, root), WIDTH)
+
+
+def _runs(df: DataFrame) -> list[tuple]:
+    return [tuple(r) for r in df.select(*RUN).distinct().orderBy(*RUN).collect()]
+
+
+def isotonic_calibration(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's test vectors mapped entry by entry through monotone maps fitted on its oof rows."""
+    from kernelwise.operators.blending import apply_isotonic, fit_isotonic
+
+    oof = _oof_with_truth(spark, root).select(*RUN, "code", F.posexplode("probability").alias("entry", "score"))
+    points = oof.select(*RUN, "entry", "score", (F.col("code") == F.col("entry")).cast("double").alias("target"))
+    segments = fit_isotonic(points, RUN + ["entry"])
+    test = _test_scores(spark, root).select("row_id", *RUN, F.posexplode("probability").alias("entry", "score"))
+    mapped = apply_isotonic(test, segments, RUN + ["entry"])
+    g = mapped.groupBy("row_id", *RUN).agg(F.sort_array(F.collect_list(F.struct("entry", "mapped"))).alias("_m"))
+    vec = F.transform("_m", lambda s: s["mapped"])
+    return g.select("row_id", *RUN, P.normalise(vec, 1e-10).alias("probability"))
+
+
+def _aligned_oof(spark: SparkSession, root: str):
+    """Runs and, per oof row scored by every run, the runs' vectors with the truth position."""
+    scores = model_scores(spark, root).where(F.col("split") == "oof")
+    runs = _runs(scores)
+    aligned = S.align_runs(scores, runs, RUN)
+    truth = L.encode_labels(oof_truth(spark, root), SCORE_LABELS, out="code")
+    return runs, aligned.join(truth.select("row_id", "code"), "row_id")
+
+
+def _weights_frame(spark: SparkSession, runs: list[tuple], weights, name: str, value: float) -> DataFrame:
+    rows = [(v, int(s), m, float(w), float(value)) for (v, s, m), w in zip(runs, weights)]
+    return spark.createDataFrame(rows, f"view string, seed int, model string, weight double, {name} double")
+
+
+def blend_search_logloss(spark: SparkSession, root: str) -> DataFrame:
+    """Simplex run weights minimising the oof log loss of the blended vectors."""
+    from pyspark import StorageLevel
+
+    from kernelwise.operators.blending import logloss_weights
+
+    runs, aligned = _aligned_oof(spark, root)
+    r = len(runs)
+    cols = [F.element_at(F.col("probs")[i], F.col("code") + 1).alias(f"q{i}") for i in range(r)]
+    cols += [P.row_sum(F.col("probs")[i]).alias(f"s{i}") for i in range(r)]
+    terms = aligned.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    w, _ = logloss_weights(terms, r)
+    terms.unpersist()
+    blend = F.array(*[sum((F.lit(float(w[i])) * F.col("probs")[i][j] for i in range(r)), F.lit(0.0))
+                      for j in range(WIDTH)])
+    loss = aligned.select(S.true_class_probability(blend, "code").alias("p")).agg(F.avg(-F.log("p"))).first()[0]
+    return _weights_frame(spark, runs, w, "blend_log_loss", loss)
+
+
+def blend_search_accuracy(spark: SparkSession, root: str, steps: int = 1000, sd: float = 0.05,
+                          seed: int = 42) -> DataFrame:
+    """Run weights found by random hill climbing on the oof accuracy of the blend."""
+    from kernelwise.operators.blending import hill_climb_weights
+
+    runs, aligned = _aligned_oof(spark, root)
+    flat = aligned.select(F.flatten("probs").alias("probs"), "code")
+    w, acc = hill_climb_weights(flat, len(runs), WIDTH, steps=steps, sd=sd, seed=seed)
+    return _weights_frame(spark, runs, w, "blend_accuracy", acc)
+
+
+def lid_temperature(spark: SparkSession, root: str, t_min: float = 1.0, t_max: float = 2.5,
+                    power: float = 1.0) -> DataFrame:
+    """Soft-voted test vectors softened by a temperature rising with the row's scaled LID."""
+    from kernelwise.plans.graph import lid_inductive
+
+    vote = S.soft_vote(_test_scores(spark, root), WIDTH).select("row_id", "probability")
+    lid = lid_inductive(spark, root).where(F.col("split") == "test").select("row_id", "lid_scaled")
+    t = F.lit(t_min) + F.lit(t_max - t_min) * F.pow(
+        F.least(F.greatest(F.col("lid_scaled"), F.lit(0.0)), F.lit(1.0)), F.lit(power))
+    t = F.least(F.greatest(t, F.lit(1e-3)), F.lit(1e6))
+    joined = vote.join(lid, "row_id").withColumn("temperature", t)
+    logits = F.transform("probability", lambda x: F.log(x + F.lit(1e-12)) / F.col("temperature"))
+    return joined.select("row_id", "temperature", P.softmax(logits).alias("probability"))
+
+
+def _lid_temperature_sql() -> str:
+    from kernelwise.plans.graph import LID_INDUCTIVE_SQL
+
+    return "WITH lid AS (" + LID_INDUCTIVE_SQL + """),
+sv AS (
+  SELECT row_id,
+         [avg(probability[1]), avg(probability[2]), avg(probability[3]),
+          avg(probability[4]), avg(probability[5]), avg(probability[6])] AS p
+  FROM model_scores WHERE split = 'test' GROUP BY row_id
+),
+t AS (
+  SELECT sv.row_id, p,
+         least(greatest(1.0 + 1.5 * pow(least(greatest(lid.lid_scaled, 0.0), 1.0), 1.0), 1e-3), 1e6) AS temperature
+  FROM sv JOIN lid ON lid.row_id = sv.row_id AND lid.split = 'test'
+),
+z AS (SELECT row_id, temperature, list_transform(p, lambda x: ln(x + 1e-12) / temperature) AS z FROM t)
+SELECT row_id, temperature,
+       list_transform(z, lambda v: exp(v - list_max(z))
+                      / list_reduce(list_transform(z, lambda u: exp(u - list_max(z))), lambda a, b: a + b)) AS probability
+FROM z"""
+
+
+LID_TEMPERATURE_SQL = _lid_temperature_sql()
