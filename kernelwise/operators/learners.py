@@ -14,19 +14,31 @@ Re-aimed models, because MLlib has no direct equivalent:
   normalised to sum to one;
 * the perceptron: ``MultilayerPerceptronClassifier`` has sigmoid hidden
   layers, no row weights and no early stopping, so rows are fitted as they
-  are, with a fixed iteration budget.
+  are, with a fixed iteration budget;
+* the Gaussian-kernel support-vector machine: MLlib has only linear SVMs,
+  so rows are lifted by random Fourier features (Rahimi and Recht, 2007),
+  whose inner products approximate the Gaussian kernel, and one
+  ``LinearSVC`` per class (one against the rest) is fitted on the lift;
+  class probabilities are the softmax of the per-class margins.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
+
 from pyspark.ml.classification import (
     GBTClassifier,
+    LinearSVC,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +46,13 @@ from pyspark.sql import functions as F
 from kernelwise.functions.random import uniform
 
 
+def _per_class(fit_one, n_classes: int) -> list:
+    """Fit one-against-the-rest models side by side: each is a chain of small
+    iterative jobs, and submitting them together lets the scheduler overlap them."""
+    with ThreadPoolExecutor(max_workers=max(1, n_classes)) as pool:
+        return list(pool.map(fit_one, range(n_classes)))
+
+
 def _vectors(rows: DataFrame, features: str = "features") -> DataFrame:
     return rows.withColumn("_v", array_to_vector(F.col(features)))
 
@@ -77,16 +96,39 @@ class Learner:
         if kind == "boosted":
             val_share = p.pop("validation", 0.1)
             data = data.withColumn("_val", uniform(seed, "gbt-validation", F.col("row_id")) < F.lit(val_share))
-            models = []
-            for c in range(n_classes):
+            data = data.persist(StorageLevel.MEMORY_AND_DISK)
+
+            def one(c):
                 est = GBTClassifier(featuresCol="_v", labelCol="_yc", maxIter=p.get("maxIter", 1000),
                                     maxDepth=p.get("maxDepth", 4), stepSize=p.get("stepSize", 0.1),
-                                    subsamplingRate=0.9, seed=seed + c, validationIndicatorCol="_val",
-                                    validationTol=p.get("validationTol", 0.001), lossType="logistic")
+                                    subsamplingRate=p.get("subsample", 0.9), seed=seed + c,
+                                    validationIndicatorCol="_val", validationTol=p.get("validationTol", 0.001),
+                                    lossType="logistic")
                 if weight:
                     est.setWeightCol(weight)
-                models.append(est.fit(data.withColumn("_yc", (F.col("label_idx") == c).cast("double"))))
+                return est.fit(data.withColumn("_yc", (F.col("label_idx") == c).cast("double")))
+
+            models = _per_class(one, n_classes)
+            data.unpersist()
             return Fitted(self, models, n_classes)
+        if kind == "svm":
+            dim = len(rows.select("features").first()[0])
+            lift = random_fourier(dim, p.pop("components", 100), p.pop("gamma", 1.0 / dim), seed)
+            data = _vectors(lift(rows)).withColumn("_y", F.col("label_idx").cast("double"))
+            n = data.count()
+            c_inv = 1.0 / (p.pop("C", 1.0) * max(n, 1))
+            data = data.persist(StorageLevel.MEMORY_AND_DISK)
+
+            def one(c):
+                est = LinearSVC(featuresCol="_v", labelCol="_yc", regParam=c_inv, maxIter=p.get("maxIter", 100),
+                                standardization=False)
+                if weight:
+                    est.setWeightCol(weight)
+                return est.fit(data.withColumn("_yc", (F.col("label_idx") == c).cast("double")))
+
+            models = _per_class(one, n_classes)
+            data.unpersist()
+            return Fitted(self, models, n_classes, prepare=lift)
         if kind == "mlp":
             dim = len(rows.select("features").first()[0])
             est = MultilayerPerceptronClassifier(featuresCol="_v", labelCol="_y",
@@ -96,14 +138,42 @@ class Learner:
         raise ValueError(f"unknown learner {kind}")
 
 
+def random_fourier(dim: int, components: int, gamma: float, seed: int) -> Callable[[DataFrame], DataFrame]:
+    """Rows -> rows whose features are sqrt(2/D) cos(x W + b), W ~ N(0, 2 gamma), b ~ U(0, 2 pi)."""
+    from kernelwise.operators.scaling import apply_linear
+
+    rng = np.random.default_rng(seed)
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(dim, components))
+    b = rng.uniform(0.0, 2.0 * math.pi, size=components)
+    scale = math.sqrt(2.0 / components)
+
+    def lift(rows: DataFrame) -> DataFrame:
+        lifted = apply_linear(rows, w, out_offset=b)
+        return lifted.withColumn("features", F.transform("features", lambda x: F.lit(scale) * F.cos(x)))
+
+    return lift
+
+
 @dataclass
 class Fitted:
     learner: Learner
     models: list
     n_classes: int
+    prepare: Callable[[DataFrame], DataFrame] | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
         """row_id, probability (entries sum to one)."""
+        if self.prepare is not None:
+            rows = self.prepare(rows)
+        if self.learner.name == "svm":
+            scored = _vectors(rows).select("row_id", "_v")
+            margins = []
+            for c, m in enumerate(self.models):
+                scored = m.setRawPredictionCol(f"_r{c}").setPredictionCol(f"_y{c}").transform(scored).drop(f"_y{c}")
+                margins.append(vector_to_array(f"_r{c}")[1])
+            from kernelwise.functions.probability import softmax
+
+            return scored.select("row_id", softmax(F.array(*margins)).alias("probability"))
         if self.learner.name != "boosted":
             return _probabilities(self.models[0], rows, self.n_classes)
         scored = _vectors(rows).select("row_id", "_v")
