@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kernelwise.llm.tables import broadcast_if_small
+from kernelwise.llm.tables import broadcast_if_small, written
 from kernelwise.llm.tokens import text_chunks
 from kernelwise.session import ship_package
 
@@ -88,22 +88,22 @@ def log_count_ratios(labelled: DataFrame) -> np.ndarray:
             }
         )
 
-    counts = (
+    counts = written(
         labelled.select("text", "toxic")
         .mapInArrow(count, "feature int, clean long, toxic long")
         .groupBy("feature")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .toPandas()  # at most 2**BITS rows
-        .set_index("feature")
     )
     ratios = np.zeros(1 << BITS, np.float32)
-    if -1 not in counts.index or not counts.loc[-1].all():
+    texts = counts.where("feature = -1").first()
+    if texts is None or not texts.clean or not texts.toxic:
         return ratios
-    texts, seen = counts.loc[-1], counts.drop(index=-1)
     # The prior adds some documents with the n-gram, dealt out as the classes are.
-    rate = lambda c: seen[c] / texts[c] + PRIOR / texts.sum()
-    ratios[seen.index.to_numpy()] = np.log(rate("toxic") / rate("clean"))
-    ratios[np.abs(ratios) < LEAST_RATIO] = 0
+    prior = PRIOR / (texts.clean + texts.toxic)
+    ratio = F.log((F.col("toxic") / texts.toxic + prior) / (F.col("clean") / texts.clean + prior))
+    telling = counts.where("feature >= 0").select("feature", ratio.alias("ratio")).where(F.abs("ratio") >= LEAST_RATIO)
+    found = telling.toArrow()  # at most 2**BITS rows, and in practice some thousand
+    ratios[found["feature"].to_numpy()] = found["ratio"].to_numpy()
     return ratios
 
 
@@ -158,12 +158,12 @@ def train_toxicity(
         labelled.join(F.broadcast(sample.select("key").distinct()), "key", "left_semi")
         .select("toxic", "text")
         .mapInArrow(features, "toxic int, features binary")
-        .toPandas()
+        .toArrow()
     )
-    toxic = rows["toxic"].to_numpy(np.float64)
+    toxic = rows["toxic"].to_numpy().astype(np.float64)
     if not len(rows) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 3.0 if len(rows) and toxic[0] else -3.0)
-    return fit_logistic([np.frombuffer(f, "<i4") for f in rows["features"]], ratios, toxic)
+    return fit_logistic([np.frombuffer(f.as_buffer(), "<i4") for f in rows["features"]], ratios, toxic)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
