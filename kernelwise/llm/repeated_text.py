@@ -40,7 +40,7 @@ def window_blocks(text: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.nd
     crossing = np.zeros(len(text) + 1, np.int32)
     np.add.at(crossing, np.maximum(ends - (width - 1), starts), 1)
     np.add.at(crossing, ends, -1)
-    inside = np.cumsum(crossing[:-1]) == 0
+    inside = np.cumsum(crossing[:-1], dtype=np.int32) == 0
     padded = np.concatenate([text, np.zeros(width + GRAM, np.uint8)])
     place = np.uint64((1 << (_SLICE_BITS + 1)) - 1)
     found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
@@ -98,7 +98,7 @@ def _blocks(docs: DataFrame, width: int, common: np.ndarray) -> DataFrame:
             keys = batch.column("key").to_numpy()
             order = np.argsort(keys, kind="stable")
             texts = batch.column("text").take(pa.array(order)).to_pylist()
-            for at, run in text_chunks(texts, 8_000_000):
+            for at, run in text_chunks(texts, 3_000_000):
                 yield blocks_of(keys[order[at : at + len(run)]], [t.encode("utf-8", "surrogatepass") for t in run])
 
     def blocks_of(keys: np.ndarray, texts: list[bytes]) -> pa.RecordBatch:

@@ -15,9 +15,9 @@ from itertools import repeat
 import numpy as np
 
 #: Characters encoded at a time, which bounds a worker's memory.
-CHUNK_CHARS = 2_000_000
+CHUNK_CHARS = 1_000_000
 #: Characters of cached words after which a worker starts its cache afresh.
-CACHE_CHARS = 16_000_000
+CACHE_CHARS = 6_000_000
 
 # A blank inside a run of white space is no safe place to cut, unless a word follows.
 _UNSAFE_BLANK = re.compile(r"\s (?!\S)")
@@ -55,7 +55,7 @@ class WordEncoder:
         self.pool = np.zeros(0, np.uint32)
 
     def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch(
+        encoded = self.tokenizer.encode_batch_fast(
             [w[1:] if w[:1] == _BARE else " " + w for w in words], add_special_tokens=False
         )
         ids = [e.ids for e in encoded]
