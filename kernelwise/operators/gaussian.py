@@ -22,7 +22,7 @@ def fit_2d(rows: DataFrame, label: str, a: str, b: str) -> DataFrame:
     )
     det = F.col("c11") * F.col("c22") - F.col("c12") * F.col("c12")
     return g.withColumn("det", det).withColumn(
-        "peak", F.lit(1.0) / (F.lit(2.0 * math.pi) * F.sqrt(F.col("det")))
+        "peak", F.try_divide(F.lit(1.0), F.lit(2.0 * math.pi) * F.sqrt(F.col("det")))
     )
 
 

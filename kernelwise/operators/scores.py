@@ -143,19 +143,27 @@ def roc_auc(df: DataFrame, keys: list[str], score: str = "score", positive: str
     by_score = df.groupBy(*keys, score).agg(
         F.count(F.when(F.col(positive), 1)).alias("pos"),
         F.count(F.when(~F.col(positive), 1)).alias("neg"),
-    ).withColumn("bucket", F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1)))
+    )
+    return auc_of_counts(by_score, keys, score, buckets)
+
+
+def auc_of_counts(by_score: DataFrame, keys: list[str], score: str = "score", buckets: int = 1024) -> DataFrame:
+    """``roc_auc`` of distinct scores with their numbers of positives (pos) and negatives (neg)."""
+    by_score = by_score.withColumn(
+        "bucket", F.least(F.greatest(F.floor(F.col(score) * buckets), F.lit(0)), F.lit(buckets - 1)))
     per_bucket = by_score.groupBy(*keys, "bucket").agg(F.sum("neg").alias("bneg"))
     wb = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.withColumn("neg_before", F.coalesce(F.sum("bneg").over(wb), F.lit(0))).drop("bneg")
     ws = Window.partitionBy(*keys, "bucket").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
     within = by_score.withColumn("neg_within", F.coalesce(F.sum("neg").over(ws), F.lit(0)))
     joined = within.join(offsets, [*keys, "bucket"])
-    contrib = F.col("pos") * (F.col("neg_before") + F.col("neg_within") + F.col("neg") / F.lit(2.0))
+    # In doubles: products of two counts outgrow whole numbers in large groups.
+    contrib = F.col("pos").cast("double") * (F.col("neg_before") + F.col("neg_within") + F.col("neg") / F.lit(2.0))
     return joined.groupBy(*keys).agg(
         F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"), F.sum(contrib).alias("u")
     ).select(
         *keys, F.col("positives").cast("long").alias("positives"),
-        (F.col("u") / (F.col("positives") * F.col("negatives"))).alias("auc"),
+        F.try_divide("u", F.col("positives").cast("double") * F.col("negatives")).alias("auc"),
         F.col("negatives"),
     )
 

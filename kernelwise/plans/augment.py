@@ -130,17 +130,17 @@ def _fitted_logistic(spark: SparkSession, root: str):
 def tta_gaussian(spark: SparkSession, root: str, copies: int = 5, sd: float = 0.02, seed: int = 42) -> DataFrame:
     """Mean logistic probability over each test row and ``copies`` noisy copies of it.
 
-    The noise is added to the standardised features the model reads, so its
-    deviation is in units of each feature's training spread.
+    The noise has deviation ``sd`` in each feature's own unit; it is added
+    before the features are standardised for the model.
     """
     fitted, z, labels = _fitted_logistic(spark, root)
-    test = z.transform(test_rows(spark, root).select("row_id", "features"))
+    test = test_rows(spark, root).select("row_id", "features")
     copy = F.explode(F.sequence(F.lit(0), F.lit(copies))).alias("copy")
     expanded = test.select("row_id", "features", copy).withColumn(
         "features", F.when(F.col("copy") == 0, F.col("features")).otherwise(
             add_noise("features", sd, seed, "tta", F.col("row_id"), F.col("copy"))))
     # scored rows are keyed by (row_id, copy); the mean is over each row's copies
-    scored = fitted.score(expanded.select(F.struct("row_id", "copy").alias("row_id"), "features"))
+    scored = fitted.score(z.transform(expanded.select(F.struct("row_id", "copy").alias("row_id"), "features")))
     width = len(labels)
     g = scored.groupBy(F.col("row_id.row_id").alias("row_id")).agg(
         *[F.avg(F.col("probability")[i]).alias(f"p{i}") for i in range(width)])

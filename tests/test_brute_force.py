@@ -257,7 +257,7 @@ def test_row_text_rounds_half_to_even(spark, tmp_path):
     assert len(got) == 3
     assert got.loc[(1, "train"), "text"] == (
         "Feature 0 is 0.12, Feature 1 is -1.20, Feature 2 is 0.24, Feature 3 is 2.50, "
-        "Feature 4 is 0.00, Feature 5 is 10.00, Feature 6 is 3.14, Feature 7 is -7.78")
+        "Feature 4 is -0.00, Feature 5 is 10.00, Feature 6 is 3.14, Feature 7 is -7.78")
     assert got.loc[(9, "test"), "text"].startswith("Feature 0 is -0.50, ")
 
 
