@@ -67,8 +67,9 @@ def search_shards(
     rows, asked = vectors.agg(F.count("*"), F.count_if(is_query)).first()
     shards = max(LEAST_SHARDS, -(-rows // SHARD_ROWS))
     blocks = max(1, -(-asked // BLOCK_QUERIES))
-    place = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    # Both sides need keys of the same type, or equal keys are dealt to different tasks.
+    place = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)).cast("array<int>"))
     size = F.size("vector").alias("size")
     index = vectors.select("id", "vector", size, place(shards, 1).alias("shard"), every(blocks).alias("block"))
     queries = vectors.where(is_query).select(

@@ -1,9 +1,21 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+import pytest
+
 from kernelwise.llm.cross_polytope import hadamard, nearest_by_cosine, rotate
 from kernelwise.llm.maxscore import best_in_shard, top_inner_products
 
+
+
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Small tables would otherwise end up in one task, where any two keys meet."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 nan, inf = float("nan"), float("inf")
 ODD_VECTORS = [None, [], [0.0] * 8, [nan] + [1.0] * 7, [inf] * 8, [None] + [1.0] * 7, [1.0, 2.0]]
 
