@@ -61,28 +61,42 @@ def nearest_by_cosine(
     ties go to the smaller id.  Vectors that are null, empty, zero or hold null or non-finite components take no part.
     """
 
-    def search(ids, own, asked_ids, asked, k):
-        norms, asked_norms = np.linalg.norm(own, axis=1), np.linalg.norm(asked, axis=1)
-        unit, asked_unit = own / norms[:, None], asked / asked_norms[:, None]
-        seen = np.zeros((len(asked), len(own)), bool)
+    def build(ids, own, k):
+        norms = np.linalg.norm(own, axis=1)
+        unit = own / norms[:, None]
+        filed = []  # of each table: rows in the order of their buckets, and where each bucket starts
         for table in range(tables):
-            bucket = nearest_axes(rotate(unit, table), 1)[:, 0]
-            turned = rotate(asked_unit, table)
-            probed = np.zeros((len(asked), 2 * turned.shape[1]), bool)
-            np.put_along_axis(probed, nearest_axes(turned, probes), True, 1)
-            seen |= probed[:, bucket]
-        seen &= asked_ids[:, None] != ids
-        few = seen.sum(1) < k  # a small shard has too few in these buckets: look at all of it
-        seen[few] = asked_ids[few, None] != ids
-        queries, rows, scores = [], [], []
-        for q in range(len(asked)):
-            found = np.flatnonzero(seen[q])
-            score = own[found] @ asked[q] / (norms[found] * asked_norms[q])
-            best = top_rows(ids[found], score, k)
-            queries.append(np.full(len(best), q))
-            rows.append(found[best])
-            scores.append(score[best])
-        return np.concatenate(queries), np.concatenate(rows), np.concatenate(scores)
+            turned = rotate(unit, table)
+            bucket = nearest_axes(turned, 1)[:, 0]
+            rows = np.argsort(bucket, kind="stable")
+            filed.append((rows, np.searchsorted(bucket[rows], np.arange(2 * turned.shape[1] + 1))))
+
+        def search(asked_ids, asked):
+            asked_norms = np.linalg.norm(asked, axis=1)
+            probed = [nearest_axes(rotate(asked / asked_norms[:, None], table), probes).tolist() for table in range(tables)]
+            queries, found, scores = [], [], []
+            for q in range(len(asked)):
+                seen = np.zeros(len(own), bool)
+                for (rows, starts), axes in zip(filed, probed):
+                    for axis in axes[q]:
+                        seen[rows[starts[axis] : starts[axis + 1]]] = True
+                seen &= ids != asked_ids[q]
+                near = np.flatnonzero(seen)
+                if len(near) < k:  # a small shard has too few in these buckets: look at all of it
+                    near = np.flatnonzero(ids != asked_ids[q])
+                if len(near) > 4 * k:  # leave out what is clearly farther than the k-th
+                    rough = unit[near] @ asked[q]
+                    kth = np.partition(rough, len(rough) - k)[len(rough) - k]
+                    near = near[rough >= kth - 1e-9 * asked_norms[q]]
+                # Sums row by row give equal vectors equal scores, which a matrix product does not.
+                score = (own[near] * asked[q]).sum(1) / (norms[near] * asked_norms[q])
+                best = top_rows(ids[near], score, k)
+                queries.append(np.full(len(best), q))
+                found.append(near[best])
+                scores.append(score[best])
+            return np.concatenate(queries), np.concatenate(found), np.concatenate(scores)
+
+        return search
 
     vectors = finite_vectors(df, key, vector).where(F.exists("vector", lambda x: x != 0))
-    return search_shards(vectors, is_query, search, k)
+    return search_shards(vectors, is_query, build, k)

@@ -12,38 +12,53 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
-from kernelwise.llm.shards import search_shards, top_rows
+from kernelwise.llm.shards import Search, search_shards, top_rows
 
 
-def best_in_shard(ids: np.ndarray, own: np.ndarray, query_id: int, query: np.ndarray, k: int):
-    """Positions and scores of the k highest inner products with one query, itself left out."""
-    others = np.flatnonzero(ids != query_id)
-    terms = np.flatnonzero(query)
-    if not len(others):
-        return others, np.zeros(0, own.dtype)
-    if len(others) <= k or not len(terms):
-        score = own[others] @ query
-        best = top_rows(ids[others], score, k)
-        return others[best], score[best]
-    weight = query[terms]
-    bound = np.maximum(np.where(weight > 0, weight * own[:, terms].max(0), weight * own[:, terms].min(0)), 0)
-    order = np.argsort(bound, kind="stable")
-    # Rows that gain most from the strongest term give the first threshold.
-    strongest = terms[order[-1]]
-    seeds = others[np.argpartition(-own[others, strongest] * query[strongest], k - 1)[:k]]
-    threshold = (own[seeds] @ query).min()
-    weak = order[np.cumsum(bound[order]) < threshold]
-    strong = order[len(weak) :]
-    gains = own[others][:, terms[strong]] * weight[strong]
-    rows = others if threshold <= 0 else others[(gains > 0).any(1)]
-    score = (gains if threshold <= 0 else gains[(gains > 0).any(1)]).sum(1)
-    open_bound = bound[weak].sum()
-    for term in weak[::-1]:
-        compete = score + open_bound >= threshold
-        rows, score = rows[compete], score[compete] + own[rows[compete], terms[term]] * weight[term]
-        open_bound -= bound[term]
-    best = top_rows(ids[rows], score, k)
-    return rows[best], score[best]
+#: Strongest terms of a query whose highest postings give its first threshold.
+SEED_TERMS = 8
+
+
+def search_shard(ids: np.ndarray, own: np.ndarray, k: int) -> Search:
+    """A search for the k highest inner products with the rows ``own``, a query's own row left out."""
+    lowest, highest = own.min(0), own.max(0)
+    # Rows at both ends of each term's postings; one more than k, as a query may find itself.
+    ends = min(k + 1, len(own))
+    by_term = np.argsort(own, axis=0, kind="stable")
+    first, last = by_term[:ends].copy(), by_term[-ends:].copy()
+    largest = float(np.abs(own).max())
+
+    def search(asked_ids: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        # Whole numbers are exact as doubles below 2**53, and multiply faster.
+        kind = np.float64 if largest * float(np.abs(asked).max()) * own.shape[1] < 2**53 else np.int64
+        rows, weights = own.astype(kind, copy=False), asked.astype(kind, copy=False)
+        bounds = np.maximum(np.maximum(weights * highest.astype(kind), weights * lowest.astype(kind)), 0)
+        order = np.argsort(bounds, axis=1, kind="stable")
+        thresholds = np.full(len(asked), -np.inf)
+        for q, weight in enumerate(weights):
+            strongest = order[q, -SEED_TERMS:]
+            seeds = np.unique(np.where(weight[strongest] > 0, last[:, strongest], first[:, strongest]))
+            seeds = seeds[ids[seeds] != asked_ids[q]]
+            if len(seeds) >= k:
+                thresholds[q] = np.partition(rows[seeds] @ weight, len(seeds) - k)[len(seeds) - k]
+        weakest_first = np.take_along_axis(bounds, order, 1)
+        weak = np.zeros(bounds.shape, bool)
+        np.put_along_axis(weak, order, np.cumsum(weakest_first, 1) < thresholds[:, None], 1)
+        essential = rows @ np.where(weak, 0, weights).T
+        open_bounds = np.where(weak, bounds, 0).sum(1)
+        queries, found, scores = [], [], []
+        for q, weight in enumerate(weights):
+            near = np.flatnonzero(essential[:, q] + open_bounds[q] >= thresholds[q])
+            near = near[ids[near] != asked_ids[q]]
+            others = np.flatnonzero(weak[q])
+            score = essential[near, q] + rows[np.ix_(near, others)] @ weight[others]
+            best = top_rows(ids[near], score, k)
+            queries.append(np.full(len(best), q))
+            found.append(near[best])
+            scores.append(score[best])
+        return np.concatenate(queries), np.concatenate(found), np.concatenate(scores)
+
+    return search
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
@@ -52,13 +67,4 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     ``vectors`` is (id long, vector of whole numbers) with unique ids and no nulls.
     ``is_query`` is a condition on ``id``.  Scores are exact while they fit a long; ties go to the smaller id.
     """
-
-    def search(ids, own, asked_ids, asked, k):
-        exact = float(np.abs(own).max()) * float(np.abs(asked).max()) * own.shape[1] < 2**53
-        kind = np.float64 if exact else np.int64
-        own, asked = own.astype(kind), asked.astype(kind)
-        found = [best_in_shard(ids, own, i, q, k) for i, q in zip(asked_ids, asked)]
-        queries = np.repeat(np.arange(len(found)), [len(rows) for rows, _ in found])
-        return queries, np.concatenate([r for r, _ in found]), np.concatenate([s for _, s in found])
-
-    return search_shards(vectors, is_query, search, k, "long")
+    return search_shards(vectors, is_query, search_shard, k, "long")

@@ -25,8 +25,10 @@ BLOCK_QUERIES = 16_384
 #: Queries that a task scores at a time, which bounds its memory.
 STEP_QUERIES = 64
 
-#: (index ids, index vectors, query ids, query vectors, k) -> query position, index position, score
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: (query ids, query vectors) -> query position, index position, score
+Search = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: (index ids, index vectors, k) -> a search in them
+Build = Callable[[np.ndarray, np.ndarray, int], Search]
 
 
 def finite_vectors(df: DataFrame, key: str, vector: str) -> DataFrame:
@@ -54,11 +56,11 @@ def top_rows(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
 
 
 def search_shards(
-    vectors: DataFrame, is_query: Column, search: Search, k: int, score_type: str = "double"
+    vectors: DataFrame, is_query: Column, build: Build, k: int, score_type: str = "double"
 ) -> DataFrame:
     """The k best other rows of each query: query_id, rank (from 1), id, score.
 
-    ``vectors`` is (id, vector) with unique ids.  Vectors of different lengths are never compared.
+    ``vectors`` is (id, vector) with unique ids.  ``build`` runs once for each shard and block.  Vectors of different lengths are never compared.
     Ties go to the smaller id.  Queries without any other row are left out.
     """
     if k < 1:
@@ -85,10 +87,11 @@ def search_shards(
         found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
         if len(left) and len(right):
             ids, asked_ids = left.column("id").to_numpy(), right.column("id").to_numpy()
-            own, asked = matrix(left), matrix(right)
+            asked = matrix(right)
+            search = build(ids, matrix(left), k)
             for a in range(0, len(right), STEP_QUERIES):
                 part = slice(a, a + STEP_QUERIES)
-                q, i, score = search(ids, own, asked_ids[part], asked[part], k)
+                q, i, score = search(asked_ids[part], asked[part])
                 found.append((asked_ids[part][q], ids[i], score))
         q, i, score = (np.concatenate(x) for x in zip(*found))
         return pa.table({"query_id": q, "id": i, "score": pa.array(score.astype(arrow_score.to_pandas_dtype()))})

@@ -4,8 +4,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from kernelwise.llm.cross_polytope import hadamard, nearest_by_cosine, rotate
-from kernelwise.llm.maxscore import best_in_shard, top_inner_products
-
+from kernelwise.llm.maxscore import search_shard, top_inner_products
 
 
 @pytest.fixture(autouse=True)
@@ -69,7 +68,7 @@ def test_one_shard_with_few_rows_and_large_numbers():
     own = np.random.default_rng(1).integers(-(2**26), 2**26, (40, 4))
     for k in (1, 5, 60):
         for q in range(40):
-            rows, scores = best_in_shard(ids, own, q, own[q], k)
+            _, rows, scores = search_shard(ids, own, k)(ids[q : q + 1], own[q : q + 1])
             exact = own @ own[q]
             assert rows.tolist() == sorted((i for i in range(40) if i != q), key=lambda i: (-exact[i], i))[:k]
             assert scores.tolist() == exact[rows].tolist()
