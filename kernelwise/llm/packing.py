@@ -80,8 +80,7 @@ class Packer:
                         break
                 self.pieces.append((int(rows[i, 0]), int(rows[i, 1]), take, self.sequence, offset))
                 offset += take
-                used = self._demand(np.array([[rows[i, 0], rows[i, 1], take, rows[i, 3]]]))[0]
-                room -= used
+                room -= take, 1, max(0, int(rows[i, 1]) + take - max(int(rows[i, 1]), int(rows[i, 3])))
                 rows[i, 1] += take
                 rows[i, 2] -= take
                 if rows[i, 2]:

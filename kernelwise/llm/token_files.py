@@ -173,7 +173,8 @@ def read_token_files(files: DataFrame, key: str = "doc_id", key_type: str = "big
             done, start = done + len(ends), start + int(ends[-1])
             ids, ends = ids[ends[-1] :], ends[:0]
 
-    each = files.select("file", "first_token").repartition("file")
+    # A given number of partitions keeps adaptive execution from reading many files in one task.
+    each = files.select("file", "first_token").repartition(max(1, files.count()))
     return each.mapInArrow(read, f"key {key_type}, start long, ids binary").withColumnRenamed("key", key)
 
 

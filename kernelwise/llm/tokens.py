@@ -18,6 +18,8 @@ import numpy as np
 CHUNK_CHARS = 1_000_000
 #: Characters of cached words after which a worker starts its cache afresh.
 CACHE_CHARS = 6_000_000
+#: New words encoded in one string.
+JOINED_WORDS = 4_096
 
 # A blank inside a run of white space is no safe place to cut, unless a word follows.
 _UNSAFE_BLANK = re.compile(r"\s (?!\S)")
@@ -45,6 +47,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
+        # Byte-level vocabularies write a blank as U+0120.
+        self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.leads[[i for piece, i in self.tokenizer.get_vocab().items() if piece[0] == "\u0120"]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -54,13 +59,25 @@ class WordEncoder:
         self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
 
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts one after another, and how many each has."""
+        ids = [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64, len(ids))
+
     def _learn(self, words: list[str]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(
-            [w[1:] if w[:1] == _BARE else " " + w for w in words], add_special_tokens=False
-        )
-        ids = [e.ids for e in encoded]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))
+        """Encode new words: plain ones together, as each starts at its blank; others one by one."""
+        plain = [w for w in words if w[:1] != _BARE and w.strip() == w != ""]
+        runs = [" " + " ".join(plain[i : i + JOINED_WORDS]) for i in range(0, len(plain), JOINED_WORDS)]
+        flat, _ = self._ids(runs)
+        starts = np.flatnonzero(self.leads[flat])
+        if len(starts) == len(plain):
+            lengths = np.diff(starts, append=len(flat))
+        else:  # the vocabulary has blanks elsewhere
+            flat, lengths = self._ids([" " + w for w in plain])
+        if len(plain) < len(words):
+            others = [w for w in words if w[:1] == _BARE or not w.strip() == w != ""]
+            more, sizes = self._ids([w[1:] if w[:1] == _BARE else " " + w for w in others])
+            words, flat, lengths = plain + others, np.append(flat, more), np.append(lengths, sizes)
         self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
         self.lengths = np.append(self.lengths, lengths)
         self.pool = np.append(self.pool, flat)
