@@ -1,9 +1,9 @@
 """Token ids in Arrow stream files of equal-length sequences.
 
-A file holds batches of fixed-size lists: the ids of a sequence, and a mask that says
-which of them are padding (0), tokens (1) and ends of documents (2).  All batches but the last have the
+A file holds batches of fixed-size lists: the ids of a sequence, and a mask with one bit
+for each of them, set for tokens and clear for padding.  All batches but the last have the
 same number of sequences, so a memory-mapped file gives any sequence without copying.
-A second stream beside it names the documents in order.
+A second stream beside it names the documents in order, with their sizes.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ SEQUENCE = 1024
 #: Sequences in a batch.
 BATCH = 256
 
-TOKEN, END = 1, 2
-
 
 def _open(url: str) -> tuple[pa.fs.FileSystem, str]:
     """File system and path of a folder or file, local or remote."""
@@ -50,32 +48,42 @@ class SequenceFile:
         return sum(map(len, self.batches))
 
     def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask of a sequence."""
+        """Ids and mask (1 for tokens, 0 for padding) of a sequence; the ids are a view into the file."""
         batch, row = self.batches[i // self.per_batch], i % self.per_batch
-        length = batch.schema.field("ids").type.list_size
-        return tuple(batch.column(n).values.to_numpy()[row * length : (row + 1) * length] for n in (0, 1))
+        sizes = [batch.schema.field(n).type.list_size for n in (0, 1)]
+        ids, bits = (batch.column(n).values.to_numpy()[row * sizes[n] : (row + 1) * sizes[n]] for n in (0, 1))
+        return ids, np.unpackbits(bits, count=sizes[0])
 
 
 class _Writer:
     """Cuts a run of ids into sequences and batches."""
 
     def __init__(self, sink, kind: pa.DataType, length: int):
-        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.uint8(), length))])
+        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.uint8(), -(-length // 8)))])
         self.stream = pa.ipc.new_stream(sink, self.schema)
-        self.kind, self.length, self.rest = kind, length, [np.zeros(0, kind.to_pandas_dtype()), np.zeros(0, np.uint8)]
+        self.length, self.rest = length, np.zeros(0, kind.to_pandas_dtype())
 
-    def add(self, ids: np.ndarray, mask: np.ndarray, last: bool = False) -> None:
-        both = [np.concatenate([a, b.astype(a.dtype)]) for a, b in zip(self.rest, (ids, mask))]
-        if last:
-            both = [np.pad(x, (0, -len(x) % self.length)) for x in both]
+    def add(self, ids: np.ndarray) -> None:
+        ids = np.concatenate([self.rest, ids.astype(self.rest.dtype)])
         step = self.length * BATCH
-        while len(both[0]) >= step or last and len(both[0]):
-            arrays = [pa.FixedSizeListArray.from_arrays(pa.array(x[:step]), self.length) for x in both]
-            self.stream.write_batch(pa.record_batch(arrays, self.schema))
-            both = [x[step:] for x in both]
-        self.rest = both
-        if last:
-            self.stream.close()
+        whole = len(ids) // step * step
+        for a in range(0, whole, step):
+            self._write(ids[a : a + step])
+        self.rest = ids[whole:]
+
+    def close(self) -> None:
+        """Write what is left, with padding."""
+        if len(self.rest):
+            self._write(self.rest)
+        self.stream.close()
+
+    def _write(self, ids: np.ndarray) -> None:
+        padding = -len(ids) % self.length
+        mask = np.repeat(np.array([1, 0], np.uint8), [len(ids), padding]).reshape(-1, self.length)
+        bits = np.packbits(mask, axis=1)
+        columns = [(np.pad(ids, (0, padding)), self.length), (bits.ravel(), bits.shape[1])]
+        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(values), size) for values, size in columns]
+        self.stream.write_batch(pa.record_batch(arrays, self.schema))
 
 
 def write_token_files(
@@ -107,18 +115,14 @@ def write_token_files(
                 index = pa.ipc.new_stream(sinks[1], pa.schema([("key", batch.schema.field("key").type), ("tokens", pa.int64())]))
             for first, texts in text_chunks(batch.column("text").to_pylist()):
                 ids, at = encode(texts)
-                ends = at[1:] + np.arange(len(texts))
-                with_ends = np.insert(ids, at[1:], end_id)
-                mask = np.full(len(with_ends), TOKEN, np.uint8)
-                mask[ends] = END
-                writer.add(with_ends, mask)
+                writer.add(np.insert(ids, at[1:], end_id))
                 sizes = np.diff(at) + 1
                 index.write_batch(
                     pa.record_batch([batch.column("key").slice(first, len(texts)), pa.array(sizes)], names=["key", "tokens"])
                 )
                 documents, tokens = documents + len(texts), tokens + int(sizes.sum())
         if writer is not None:
-            writer.add(np.zeros(0), np.zeros(0), last=True)
+            writer.close()
             index.close()
             for sink, name, final in zip(sinks, own, names):
                 sink.close()
@@ -151,27 +155,28 @@ def read_token_files(files: DataFrame, key: str = "doc_id", key_type: str = "big
         system, path = _open(re.sub(r"\.arrow$", "-documents.arrow", url))
         with system.open_input_stream(path) as source:
             index = pa.ipc.open_stream(source).read_all()
-        keys, sizes, done = index.column("key"), index.column("tokens").to_numpy(), 0
-        ids, ends = np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        keys, ends = index.column("key"), np.cumsum(index.column("tokens").to_numpy())
+        # Ids from token ``first`` of the file on; documents before number ``done`` are out.
+        ids, first, done = np.zeros(0, "<u4"), 0, 0
         for part in SequenceFile(url).batches:
-            flat, mask = (part.column(n).flatten().to_numpy() for n in (0, 1))
-            ends = np.append(ends, len(ids) + np.flatnonzero(mask == END) + 1)
-            ids = np.append(ids, flat[mask > 0].astype("<u4"))
-            if not len(ends):
+            flat, bits = (part.column(n).flatten().to_numpy() for n in (0, 1))
+            mask = np.unpackbits(bits.reshape(len(part), -1), axis=1, count=len(flat) // len(part))
+            ids = np.append(ids, flat[mask.ravel() > 0].astype("<u4"))
+            until = int(np.searchsorted(ends, first + len(ids), side="right"))
+            if until == done:
                 continue
-            begins = np.append(0, ends[:-1])
-            if (np.diff(ends, prepend=0) != sizes[done : done + len(ends)]).any():
-                raise ValueError(f"{url}: its documents do not end where its index says")
+            cuts = np.append(first, ends[done:until]) - first
             yield pa.RecordBatch.from_arrays(
                 [
-                    keys.slice(done, len(ends)).combine_chunks(),
-                    pa.array(start + begins),
-                    pa.array([ids[a:b].tobytes() for a, b in zip(begins, ends)], pa.binary()),
+                    keys.slice(done, until - done).combine_chunks(),
+                    pa.array(start + first + cuts[:-1]),
+                    pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
                 ],
                 names=["key", "start", "ids"],
             )
-            done, start = done + len(ends), start + int(ends[-1])
-            ids, ends = ids[ends[-1] :], ends[:0]
+            ids, first, done = ids[cuts[-1] :], first + int(cuts[-1]), until
+        if len(ids) or done < len(ends):
+            raise ValueError(f"{url}: it does not hold the documents that its index names")
 
     # A given number of partitions keeps adaptive execution from reading many files in one task.
     each = files.select("file", "first_token").repartition(max(1, files.count()))
