@@ -24,6 +24,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 #: Stands for a literal SPACE character in a text, which no piece may match.
 _NO_PIECE = 0x110001
 _FILTER_BITS = 20
+#: Characters segmented at a time, which bounds a worker's memory.
+RUN_CHARS = 150_000
 
 
 @dataclass(frozen=True)
@@ -184,7 +186,7 @@ def sample_pieces(pieces: Pieces, text: Column, key: Column) -> Column:
     def sample(series: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, seeds in series:
             ids = []
-            for first, run in text_chunks(texts.tolist(), 1_000_000):
+            for first, run in text_chunks(texts.tolist(), RUN_CHARS):
                 ids += segment(pieces, run, seeds.to_numpy()[first : first + len(run)])
             yield pd.Series(ids, dtype=object)
 
@@ -193,12 +195,12 @@ def sample_pieces(pieces: Pieces, text: Column, key: Column) -> Column:
 
 def text_of_pieces(pieces: Pieces, ids: Column) -> Column:
     """The text that piece ids stand for; null for null."""
-    content = pieces.content
+    content = np.array(pieces.content, object)
 
     def decode(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in series:
             yield pd.Series(
-                [None if r is None else b"".join(map(content.__getitem__, r.tolist())).decode("utf-8", "replace")[1:] for r in rows],
+                [None if r is None else b"".join(content[r].tolist()).decode("utf-8", "replace")[1:] for r in rows],
                 dtype=object,
             )
 
