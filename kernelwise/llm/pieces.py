@@ -14,10 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kernelwise.llm.tokens import text_chunks
+from kernelwise.session import ship_package
 
 SPACE = "\u2581"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -193,6 +195,40 @@ def sample_pieces(pieces: Pieces, text: Column, key: Column) -> Column:
     return F.pandas_udf(sample, "array<int>")(text, F.xxhash64(key))
 
 
+def _joined(content: np.ndarray, ids: np.ndarray) -> str:
+    return b"".join(content[ids].tolist()).decode("utf-8", "replace")[1:]
+
+
+def segment_rows(df: DataFrame, pieces: Pieces, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, ids (a sampled segmentation drawn by the key) and lossless (whether the ids give back the text).
+
+    Null texts count as empty and have no pieces.  Repeated rows are segmented alike; other columns are left out.
+    One worker does both steps and hands on a short run of texts at a time, whatever the batches' size.
+    """
+    ship_package(df.sparkSession)
+    source = df.select(F.col(key).alias("key"), F.xxhash64(key).alias("seed"), F.col(text).alias("text"))
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        content = np.array(pieces.content, object)
+        for batch in batches:
+            seeds = batch.column("seed").to_numpy()
+            for first, texts in text_chunks(batch.column("text").to_pylist(), RUN_CHARS):
+                ids = segment(pieces, texts, seeds[first : first + len(texts)])
+                starts = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                lossless = [_joined(content, own) == t for own, t in zip(ids, texts)]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("key").slice(first, len(texts)),
+                        pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(ids))),
+                        pa.array(lossless, pa.bool_()),
+                    ],
+                    names=["key", "ids", "lossless"],
+                )
+
+    key_type = source.schema["key"].dataType.simpleString()
+    return source.mapInArrow(both, f"key {key_type}, ids array<int>, lossless boolean").withColumnRenamed("key", key)
+
+
 def text_of_pieces(pieces: Pieces, ids: Column) -> Column:
     """The text that piece ids stand for; null for null."""
     content = np.array(pieces.content, object)
@@ -200,7 +236,7 @@ def text_of_pieces(pieces: Pieces, ids: Column) -> Column:
     def decode(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in series:
             yield pd.Series(
-                [None if r is None else b"".join(content[r].tolist()).decode("utf-8", "replace")[1:] for r in rows],
+                [None if r is None else _joined(content, r) for r in rows],
                 dtype=object,
             )
 

@@ -9,7 +9,7 @@ from kernelwise.llm.cross_polytope import nearest_by_cosine
 from kernelwise.llm.language import identify_language, train_languages
 from kernelwise.llm.maxscore import top_inner_products
 from kernelwise.llm.packing import pack_texts
-from kernelwise.llm.pieces import piece_vocabulary, sample_pieces, text_of_pieces
+from kernelwise.llm.pieces import piece_vocabulary, segment_rows
 from kernelwise.llm.repeated_text import remove_repeats
 from kernelwise.llm.shards import finite_vectors
 from kernelwise.llm.simhash import near_duplicates
@@ -69,12 +69,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """One sampled segmentation of each document, and whether it gives back the text."""
-    pieces = piece_vocabulary()
-    documents = table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    sampled = documents.withColumn("ids", sample_pieces(pieces, F.col("text"), F.col("doc_id")))
-    return sampled.select(
-        "doc_id", "ids", F.size("ids").alias("n_pieces"), (text_of_pieces(pieces, F.col("ids")) == F.col("text")).alias("lossless")
-    )
+    sampled = segment_rows(table(spark, folder, "documents"), piece_vocabulary())
+    return sampled.select("doc_id", "ids", F.size("ids").alias("n_pieces"), "lossless")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
