@@ -1,7 +1,9 @@
 """Toxicity of whole texts: a linear model on character n-grams.
 
 Each n-gram's presence is scaled by its naive Bayes log-count ratio between
-toxic and other texts, counted over every labelled text.  A logistic
+toxic and other texts, counted over every labelled text.  N-grams whose counts
+chance could explain are left out; a weak but certain difference counts, so that words
+of a language with few toxic texts are learnt too.  A logistic
 regression on these features, fitted on a bounded sample of labelled rows, sets the weights.
 """
 
@@ -25,8 +27,12 @@ SIZES = (4, 5, 6)
 BITS = 20
 #: Labelled texts of each class that the regression is fitted on, at most.
 FIT_ROWS = 10_000
-#: Documents that the prior adds to an n-gram's count, and the least log-count ratio that is used.
-PRIOR, LEAST_RATIO = 10.0, 2.0
+#: Documents that the prior adds to an n-gram's count.
+PRIOR = 10.0
+#: Least log-likelihood statistic of an n-gram that is used; chance alone exceeds it once in 10,000 n-grams.
+LEAST_EVIDENCE = 15.137
+#: N-grams of sampled texts that a step of the regression handles at a time, which bounds its memory.
+STEP_FEATURES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -68,8 +74,17 @@ def _labelled(docs: DataFrame, labels: DataFrame, key: str, text: str, label: st
     return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(known), "key")
 
 
+def evidence(toxic: Column, clean: Column, toxic_texts: int, clean_texts: int) -> Column:
+    """Log-likelihood statistic (G squared) against an n-gram being as frequent in toxic as in clean texts."""
+    x_log_x = lambda x: x * F.log(F.greatest(x, F.lit(1.0)))
+    total = lambda *counts: sum((x_log_x(F.lit(c).cast("double") if isinstance(c, int) else c.cast("double")) for c in counts), F.lit(0.0))
+    texts, found = toxic_texts + clean_texts, toxic + clean
+    cells = total(toxic, clean, toxic_texts - toxic, clean_texts - clean)
+    return 2 * (cells + total(texts) - total(found, texts - found) - total(toxic_texts, clean_texts))
+
+
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
-    """log P(n-gram in a toxic text) / P(n-gram in another) of every hash; 0 where nothing is known."""
+    """log P(n-gram in a toxic text) / P(n-gram in another) of every hash; 0 where no difference is certain."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((2, 1 << BITS), np.int64)
@@ -101,30 +116,46 @@ def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     # The prior adds some documents with the n-gram, dealt out as the classes are.
     prior = PRIOR / (texts.clean + texts.toxic)
     ratio = F.log((F.col("toxic") / texts.toxic + prior) / (F.col("clean") / texts.clean + prior))
-    telling = counts.where("feature >= 0").select("feature", ratio.alias("ratio")).where(F.abs("ratio") >= LEAST_RATIO)
-    found = telling.toArrow()  # at most 2**BITS rows, and in practice some thousand
+    certain = evidence(F.col("toxic"), F.col("clean"), texts.toxic, texts.clean) >= LEAST_EVIDENCE
+    found = counts.where("feature >= 0").where(certain).select("feature", ratio.alias("ratio")).toArrow()  # at most 2**BITS rows
     ratios[found["feature"].to_numpy()] = found["ratio"].to_numpy()
     return ratios
 
 
 def fit_logistic(rows: list[np.ndarray], ratios: np.ndarray, toxic: np.ndarray, passes: int = 200) -> ToxicityModel:
-    """Ridge logistic regression by AdaGrad on whole passes over the sample, classes weighted by their counts."""
-    owner = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    feature = np.concatenate(rows) if rows else np.zeros(0, np.int64)
-    used, column = np.unique(feature, return_inverse=True)
-    value = ratios[feature].astype(np.float64)
+    """Ridge logistic regression by AdaGrad on whole passes over the sample."""
+    present = np.zeros(len(ratios), bool)
+    for row in rows:
+        present[row] = True
+    used = np.flatnonzero(present)
+    column = np.zeros(len(ratios) + 1, np.int32)
+    column[used], column[-1] = np.arange(len(used)), len(used)
+    # The last column is the intercept, which every text has.
+    every = np.array([len(ratios)], np.int32)
+    sizes = np.array([len(r) + 1 for r in rows])
+    step = np.cumsum(sizes) // STEP_FEATURES
+    cuts = [0, *(np.flatnonzero(np.diff(step)) + 1), len(rows)]
+    parts = [
+        (slice(a, b), column[np.concatenate([x for r in rows[a:b] for x in (r, every)])], np.cumsum(sizes[a:b]) - sizes[a:b])
+        for a, b in zip(cuts, cuts[1:])
+    ]
+    value = ratios[used].astype(np.float64)
     weights, bias = np.full(len(used), 0.05), 0.0
     speed, bias_speed = np.full(len(used), 1e-8), 1e-8
     for _ in range(passes):
-        score = np.bincount(owner, value * weights[column], len(rows)) + bias
-        miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic
-        slope = np.bincount(column, value * miss[owner], len(used)) / len(rows) + 1e-5 * weights
+        effect, slope = np.append(value * weights, bias), np.zeros(len(used) + 1)
+        for own, columns, starts in parts:
+            score = np.add.reduceat(effect[columns], starts)
+            miss = 1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic[own]
+            slope += np.bincount(columns, np.repeat(miss, sizes[own]), len(slope))
+        slope /= len(rows)
+        bias_slope, slope = slope[-1], value * slope[:-1] + 1e-5 * weights
         speed += slope**2
-        bias_speed += miss.mean() ** 2
+        bias_speed += bias_slope**2
         weights = np.maximum(weights - 0.05 * slope / np.sqrt(speed), 0)  # never against the ratio's sign
-        bias -= 0.5 * miss.mean() / np.sqrt(bias_speed)
+        bias -= 0.5 * bias_slope / np.sqrt(bias_speed)
     full = np.zeros(len(ratios), np.float32)
-    full[used] = weights * ratios[used]
+    full[used] = weights * value
     return ToxicityModel(full, float(bias))
 
 
