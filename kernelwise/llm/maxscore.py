@@ -17,6 +17,13 @@ from kernelwise.llm.shards import Search, search_shards, top_rows
 
 #: Strongest terms of a query whose highest postings give its first threshold.
 SEED_TERMS = 8
+LARGEST_LONG = 2**63 - 1
+
+
+def exact_products(rows: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Inner products of whole numbers of any size; those that do not fit a long become the nearest one that does."""
+    whole = lambda x: np.array([int(v) for v in x.ravel()], object).reshape(x.shape)
+    return np.clip(whole(rows) @ whole(asked).T, -LARGEST_LONG, LARGEST_LONG).astype(np.int64)
 
 
 def search_shard(ids: np.ndarray, own: np.ndarray, k: int) -> Search:
@@ -29,8 +36,17 @@ def search_shard(ids: np.ndarray, own: np.ndarray, k: int) -> Search:
     largest = float(np.abs(own).max())
 
     def search(asked_ids: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        reach = largest * float(np.abs(asked).max()) * own.shape[1]
+        if reach >= 2**62:  # sums and bounds might not fit a long
+            every = exact_products(own, asked)
+            best = []
+            for q in range(len(asked)):
+                others = np.flatnonzero(ids != asked_ids[q])
+                best.append(others[top_rows(ids[others], every[others, q], k)])
+            queries, found = np.repeat(np.arange(len(asked)), [len(b) for b in best]), np.concatenate(best)
+            return queries, found, every[found, queries]
         # Whole numbers are exact as doubles below 2**53, and multiply faster.
-        kind = np.float64 if largest * float(np.abs(asked).max()) * own.shape[1] < 2**53 else np.int64
+        kind = np.float64 if reach < 2**53 else np.int64
         rows, weights = own.astype(kind, copy=False), asked.astype(kind, copy=False)
         bounds = np.maximum(np.maximum(weights * highest.astype(kind), weights * lowest.astype(kind)), 0)
         order = np.argsort(bounds, axis=1, kind="stable")
@@ -65,6 +81,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int) -> DataFram
     """The k highest-scoring other rows of each query: query_id, rank, id, score.
 
     ``vectors`` is (id long, vector of whole numbers) with unique ids and no nulls.
-    ``is_query`` is a condition on ``id``.  Scores are exact while they fit a long; ties go to the smaller id.
+    ``is_query`` is a condition on ``id``.  Scores are exact while they fit a long, others count as
+    the nearest long; ties go to the smaller id.
     """
     return search_shards(vectors, is_query, search_shard, k, "long")

@@ -85,7 +85,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_search(spark: SparkSession, folder: str) -> DataFrame:
     """The ten highest integer inner products of every hundredth embedding with the others."""
-    whole = F.transform("vector", lambda x: F.greatest(F.lit(-(2**26)), F.least(F.lit(2**26), F.floor(1024 * x))).cast("double"))
+    whole = F.transform("vector", lambda x: F.floor(1024 * x).cast("double"))
     vectors = finite_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding").select("id", whole.alias("vector"))
     return top_inner_products(vectors, F.col("id") % 100 == 0, 10).withColumnRenamed("id", "vec_id")
 

@@ -84,7 +84,8 @@ def search_shards(
         return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(table), -1)
 
     def one(left: pa.Table, right: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+        kind = arrow_score.to_pandas_dtype()
+        found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, kind),)]
         if len(left) and len(right):
             ids, asked_ids = left.column("id").to_numpy(), right.column("id").to_numpy()
             asked = matrix(right)
@@ -92,9 +93,9 @@ def search_shards(
             for a in range(0, len(right), STEP_QUERIES):
                 part = slice(a, a + STEP_QUERIES)
                 q, i, score = search(asked_ids[part], asked[part])
-                found.append((asked_ids[part][q], ids[i], score))
+                found.append((asked_ids[part][q], ids[i], score.astype(kind)))
         q, i, score = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"query_id": q, "id": i, "score": pa.array(score.astype(arrow_score.to_pandas_dtype()))})
+        return pa.table({"query_id": q, "id": i, "score": pa.array(score)})
 
     keys = ["size", "shard", "block"]
     near = index.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInArrow(

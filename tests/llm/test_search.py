@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -5,6 +7,7 @@ import pytest
 
 from kernelwise.llm.cross_polytope import hadamard, nearest_by_cosine, rotate
 from kernelwise.llm.maxscore import search_shard, top_inner_products
+from kernelwise.llm.queries import embedding_search
 
 
 @pytest.fixture(autouse=True)
@@ -72,3 +75,16 @@ def test_one_shard_with_few_rows_and_large_numbers():
             exact = own @ own[q]
             assert rows.tolist() == sorted((i for i in range(40) if i != q), key=lambda i: (-exact[i], i))[:k]
             assert scores.tolist() == exact[rows].tolist()
+
+
+def test_inner_products_of_large_components(spark, tmp_path):
+    rng = np.random.default_rng(9)
+    for largest in (2.0**18, 2.0**24):
+        rows = [(i, [float(x) for x in rng.uniform(-largest, largest, 6)]) for i in range(120)]
+        folder = f"{tmp_path}/{int(largest)}"
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(f"{folder}/embeddings.parquet")
+        whole = [[math.floor(1024 * x) for x in v] for _, v in rows]
+        for query in (0, 100):
+            scores = [(-max(-(2**63 - 1), min(2**63 - 1, sum(a * b for a, b in zip(whole[query], v)))), i) for i, v in enumerate(whole) if i != query]
+            got = embedding_search(spark, folder).where(F.col("query_id") == query).orderBy("rank").collect()
+            assert [(-r.score, r.vec_id) for r in got] == sorted(scores)[:10]
