@@ -3,8 +3,8 @@
 A vector's components are the impacts of its terms.  In each shard a query's terms have
 upper bounds; those with the smallest bounds that together stay below the
 k-th best score so far are non-essential: a row that has nothing to add in the other
-(essential) terms cannot be among the best.  Essential postings are
-traversed first, the others are probed only for rows that can still compete.
+(essential) terms cannot be among the best.  A dense product scores all rows by their
+essential terms; the others are added only for rows that can still compete.
 """
 
 from __future__ import annotations
