@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kernelwise.llm.conversation_trie import prefix_trie
 from kernelwise.llm.cross_polytope import nearest_by_cosine
 from kernelwise.llm.language import identify_language, train_languages
 from kernelwise.llm.maxscore import top_inner_products
@@ -112,3 +113,9 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Prefix trie of the conversations, each begun with up to five turns of the first one of its hundred."""
+    base, shared = F.expr("conv - conv % 100"), F.crc32(F.col("conv").cast("string").cast("binary")) % 6
+    return prefix_trie(table(spark, folder, "conversations"), base, shared, most_shared=5)
