@@ -10,6 +10,7 @@ from kernelwise.llm.cross_polytope import nearest_by_cosine
 from kernelwise.llm.language import identify_language, train_languages
 from kernelwise.llm.maxscore import top_inner_products
 from kernelwise.llm.packing import pack_texts
+from kernelwise.llm.phrases import mine_phrases
 from kernelwise.llm.pieces import piece_vocabulary, segment_rows
 from kernelwise.llm.repeated_text import remove_repeats
 from kernelwise.llm.shards import finite_vectors
@@ -119,3 +120,8 @@ def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """Prefix trie of the conversations, each begun with up to five turns of the first one of its hundred."""
     base, shared = F.expr("conv - conv % 100"), F.crc32(F.col("conv").cast("string").cast("binary")) % 6
     return prefix_trie(table(spark, folder, "conversations"), base, shared, most_shared=5)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of each language in the documents."""
+    return mine_phrases(table(spark, folder, "documents"))
