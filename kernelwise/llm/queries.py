@@ -12,6 +12,7 @@ from kernelwise.llm.maxscore import top_inner_products
 from kernelwise.llm.packing import pack_texts
 from kernelwise.llm.phrases import mine_phrases
 from kernelwise.llm.pieces import piece_vocabulary, segment_rows
+from kernelwise.llm.quality import quality_score, train_quality
 from kernelwise.llm.repeated_text import remove_repeats
 from kernelwise.llm.shards import finite_vectors
 from kernelwise.llm.simhash import near_duplicates
@@ -125,3 +126,12 @@ def shared_conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
 def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 most telling phrases of each language in the documents."""
     return mine_phrases(table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is good text, learnt from labels of documents that are not held out."""
+    documents, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    machine = train_quality(documents, labels.where(~held_out()), metadata=("n_chars",))
+    score = quality_score(machine, F.col("text"), F.col("n_chars")).alias("score")
+    scored = documents.select("doc_id", held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
