@@ -21,8 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelwise.llm.tables import written
-from kernelwise.session import ship_package
+from kernelwise.llm.tables import prepare_workers, written
 
 #: The three largest primes below 2**31: products of two remainders fit a long.
 PRIMES = (2147483647, 2147483629, 2147483587)
@@ -216,7 +215,7 @@ def prefix_trie(
     n_children, n_leaves (in its subtree), saved_tokens (characters of turns in its subtree that need not be stored again)
     and ends_sha256 (of the ids of conversations that end there).
     """
-    ship_package(conversations.sparkSession)
+    prepare_workers(conversations.sparkSession)
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turns = conversations.where("conv_id is not null").select(
         F.col("conv_id").cast("long").alias("conv"), "turn",

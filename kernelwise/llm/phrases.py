@@ -17,9 +17,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelwise.llm.tables import written
+from kernelwise.llm.tables import prepare_workers, written
 from kernelwise.llm.tokens import text_chunks
-from kernelwise.session import ship_package
 
 LONGEST = 3
 #: Bits of a word's id in a task; three ids fit a long.
@@ -235,7 +234,7 @@ def mine_phrases(
     ``score`` is that ratio in millionths, rounded down.  A phrase inside a longer one that has at least ``covered_percent`` of its occurrences is left out.
     Null texts are empty, a null language is ``und``, and n counts all words of the language.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.coalesce(language, F.lit("und")).alias("lang"), F.col(text).alias("text")).where("text <> ''")
     words = count_phrases(docs, 1, least)
     single = words.where("phrase is not null")

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kernelwise.llm.tables import prepare_workers
 from kernelwise.llm.tokens import text_chunks
-from kernelwise.session import ship_package
 
 SPACE = "\u2581"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -205,7 +205,7 @@ def segment_rows(df: DataFrame, pieces: Pieces, key: str = "doc_id", text: str =
     Null texts count as empty and have no pieces.  Repeated rows are segmented alike; other columns are left out.
     One worker does both steps and hands on a short run of texts at a time, whatever the batches' size.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     source = df.select(F.col(key).alias("key"), F.xxhash64(key).alias("seed"), F.col(text).alias("text"))
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

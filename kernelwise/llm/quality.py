@@ -16,9 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kernelwise.llm.tables import broadcast_if_small, written
+from kernelwise.llm.tables import broadcast_if_small, prepare_workers, written
 from kernelwise.llm.tokens import text_chunks
-from kernelwise.session import ship_package
 
 #: Bits of the hashes of words, and factors of each feature.
 BITS, FACTORS = 16, 8
@@ -157,7 +156,7 @@ def train_quality(
 
     ``metadata`` names numeric columns of ``docs``.  Without texts of both classes the machine scores everything by the classes' share alone.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = (
         labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
         .groupBy(F.col(key).alias("key")).agg(F.max(F.col(label).cast("int")).alias("label"))

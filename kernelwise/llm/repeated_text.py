@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kernelwise.llm.suffix_array import common_prefixes, suffix_array
+from kernelwise.llm.tables import one_row_a_key, prepare_workers, written
 from kernelwise.llm.tokens import text_chunks
-from kernelwise.llm.tables import one_row_a_key, written
-from kernelwise.session import ship_package
 
 GRAM = 16
 #: Bytes of text that one suffix array covers, about; a gram's blocks stay together.
@@ -227,7 +226,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """
     if not 32 <= width <= 1 << 16:
         raise ValueError("width must be from 32 to 65536")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = docs.select(F.col(key).cast("long").alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     known = one_row_a_key(known.where(F.col("key").isNotNull()), "key")
     blocks = _blocks(known, width, _common_grams(known, width))

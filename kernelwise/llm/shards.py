@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelwise.session import ship_package
+from kernelwise.llm.tables import prepare_workers
 
 #: Rows of a shard at large sizes; small tables are still cut into LEAST_SHARDS.
 SHARD_ROWS = 65_536
@@ -65,7 +65,7 @@ def search_shards(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     rows, asked = vectors.agg(F.count("*"), F.count_if(is_query)).first()
     shards = max(LEAST_SHARDS, -(-rows // SHARD_ROWS))
     blocks = max(1, -(-asked // BLOCK_QUERIES))

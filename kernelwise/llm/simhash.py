@@ -20,7 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kernelwise.llm.components import connected_components
-from kernelwise.session import cut_lineage, ship_package
+from kernelwise.llm.tables import prepare_workers
+from kernelwise.session import cut_lineage
 
 #: Four of eight positions each; any three positions lie outside of at least one of them.
 POSITION_SETS = [s for s in combinations(range(8), 4) if s[0] ^ s[1] ^ s[2] ^ s[3] == 0]
@@ -129,7 +130,7 @@ def similar_prints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must be from 0 to 3")
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -171,7 +172,7 @@ def near_duplicates(
     Documents link when their fingerprints differ in at most ``max_bits`` bits.  Null and empty texts have fingerprint 0 and
     link like any other.  Rows without a key are left out; rows with a repeated key each give a row.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     known = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     marked = cut_lineage(known.select("key", simhash(F.col("text"), words).alias("print")))
     distinct = cut_lineage(marked.groupBy("print").agg(F.min("key").alias("node")))

@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelwise.session import output_dir
+from kernelwise.session import output_dir, ship_package
 
 #: A join's side of up to this many bytes is broadcast; a larger one is joined by a shuffle.
 BROADCAST_BYTES = 64 << 20
 
+#: Texts go to Python workers in batches of so many bytes, unless the session sets another size than Spark's own.
+BATCH_BYTES, SPARK_BATCH_BYTES = "4m", "67108864b"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this library and hold little text at a time."""
+    ship_package(spark)
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(size) == SPARK_BATCH_BYTES:
+        spark.conf.set(size, BATCH_BYTES)
+
 
 def written(df: DataFrame) -> DataFrame:
     """``df`` as a Parquet table in a new folder beside the checkpoints, which executors share.
