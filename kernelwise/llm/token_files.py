@@ -19,9 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelwise.llm.tables import written
+from kernelwise.llm.tables import prepare_workers, written
 from kernelwise.llm.tokens import encoder, text_chunks
-from kernelwise.session import output_dir, ship_package
+from kernelwise.session import output_dir
 
 SEQUENCE = 1024
 #: Sequences in a batch.
@@ -47,19 +47,19 @@ class SequenceFile:
     def __len__(self) -> int:
         return sum(map(len, self.batches))
 
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and mask (1 for tokens, 0 for padding) of a sequence; the ids are a view into the file."""
+    def __getitem__(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """Ids and mask (true for tokens, false for padding) of a sequence; both are views into the file."""
         batch, row = self.batches[i // self.per_batch], i % self.per_batch
-        sizes = [batch.schema.field(n).type.list_size for n in (0, 1)]
-        ids, bits = (batch.column(n).values.to_numpy()[row * sizes[n] : (row + 1) * sizes[n]] for n in (0, 1))
-        return ids, np.unpackbits(bits, count=sizes[0])
+        size = batch.schema.field(0).type.list_size
+        ids, mask = (batch.column(n).values.slice(row * size, size) for n in (0, 1))
+        return ids.to_numpy(), mask
 
 
 class _Writer:
     """Cuts a run of ids into sequences and batches."""
 
     def __init__(self, sink, kind: pa.DataType, length: int):
-        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.uint8(), -(-length // 8)))])
+        self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         self.stream = pa.ipc.new_stream(sink, self.schema)
         self.length, self.rest = length, np.zeros(0, kind.to_pandas_dtype())
 
@@ -79,10 +79,8 @@ class _Writer:
 
     def _write(self, ids: np.ndarray) -> None:
         padding = -len(ids) % self.length
-        mask = np.repeat(np.array([1, 0], np.uint8), [len(ids), padding]).reshape(-1, self.length)
-        bits = np.packbits(mask, axis=1)
-        columns = [(np.pad(ids, (0, padding)), self.length), (bits.ravel(), bits.shape[1])]
-        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(values), size) for values, size in columns]
+        columns = [np.pad(ids, (0, padding)), np.repeat([True, False], [len(ids), padding])]
+        arrays = [pa.FixedSizeListArray.from_arrays(pa.array(values), self.length) for values in columns]
         self.stream.write_batch(pa.record_batch(arrays, self.schema))
 
 
@@ -95,7 +93,7 @@ def write_token_files(
     follow each other by text.  ``folder`` must be new and shared by all executors.  A task writes under a name of
     its own and renames the finished file, so a repeated task does no harm.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     largest = max(end_id, encoder(vocabulary).tokenizer.get_vocab_size() - 1)
     kind = pa.uint16() if largest < 1 << 16 else pa.uint32()
 
@@ -144,7 +142,7 @@ def write_token_files(
 
 def read_token_files(files: DataFrame, key: str = "doc_id", key_type: str = "bigint") -> DataFrame:
     """Documents of the written files: ``key``, start (ids of all documents before), ids (bytes as little-endian unsigned 32-bit numbers)."""
-    ship_package(files.sparkSession)
+    prepare_workers(files.sparkSession)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,9 +157,8 @@ def read_token_files(files: DataFrame, key: str = "doc_id", key_type: str = "big
         # Ids from token ``first`` of the file on; documents before number ``done`` are out.
         ids, first, done = np.zeros(0, "<u4"), 0, 0
         for part in SequenceFile(url).batches:
-            flat, bits = (part.column(n).flatten().to_numpy() for n in (0, 1))
-            mask = np.unpackbits(bits.reshape(len(part), -1), axis=1, count=len(flat) // len(part))
-            ids = np.append(ids, flat[mask.ravel() > 0].astype("<u4"))
+            flat, mask = (part.column(n).flatten().to_numpy(zero_copy_only=False) for n in (0, 1))
+            ids = np.append(ids, flat[mask].astype("<u4"))
             until = int(np.searchsorted(ends, first + len(ids), side="right"))
             if until == done:
                 continue
