@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kernelwise.llm.tables import prepare_workers
 from kernelwise.llm.tokens import encoder, text_chunks
-from kernelwise.session import ship_package
 
 
 @dataclass(frozen=True)
@@ -58,13 +58,13 @@ class Packer:
         return int(min(row[2], room[0], free + room[2]))
 
     def fill(self, keep: int = 0) -> None:
-        """Fill sequences until at most ``keep`` examples wait."""
+        """Fill sequences until at most ``keep`` examples wait; more wait if they would leave room in a sequence."""
         rows = self.waiting
         demand = self._demand(rows)
         weighted = demand / self.limits**2
         alive = np.ones(len(rows), bool)
         left = len(rows)
-        while left > keep:
+        while left > keep and (not keep or demand[alive, 0].sum() >= self.limits[0]):
             room, offset = self.limits.copy(), 0
             while left and room[0] > 0 and room[1] > 0:
                 fits = alive & (demand <= room).all(1)
@@ -113,7 +113,7 @@ def pack_texts(
     """
     if min(limits.tokens, limits.segments, limits.loss_tokens) < 1:
         raise ValueError("every limit must be at least 1")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(
         F.col(key).alias("key"),
         (F.col(prompt) if prompt else F.lit("")).alias("prompt"),

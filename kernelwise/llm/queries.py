@@ -9,7 +9,7 @@ from kernelwise.llm.conversation_trie import prefix_trie
 from kernelwise.llm.cross_polytope import nearest_by_cosine
 from kernelwise.llm.language import identify_language, train_languages
 from kernelwise.llm.maxscore import top_inner_products
-from kernelwise.llm.packing import pack_texts
+from kernelwise.llm.packing import Limits, pack_texts
 from kernelwise.llm.phrases import mine_phrases
 from kernelwise.llm.pieces import piece_vocabulary, segment_rows
 from kernelwise.llm.quality import quality_score, train_quality
@@ -42,7 +42,8 @@ def held_out(key: str = "doc_id") -> Column:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1,024 tokens."""
-    return pack_texts(table(spark, folder, "documents"), tokenizer_json()).select(
+    limits = Limits(segments=1024)  # as many as there are tokens, so only tokens count
+    return pack_texts(table(spark, folder, "documents"), tokenizer_json(), limits=limits).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
         F.col("example_tokens").alias("doc_tokens"), "sequence_id", "offset",
     )

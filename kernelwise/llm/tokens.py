@@ -46,7 +46,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
+        # A text with one of these is encoded as a whole, as they may change how their surroundings are cut.
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         # Byte-level vocabularies write a blank as U+0120.
         self.leads = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.leads[[i for piece, i in self.tokenizer.get_vocab().items() if piece[0] == "\u0120"]] = True
@@ -89,7 +90,9 @@ class WordEncoder:
         words: list[str] = []
         ends = [0]
         for text in texts:
-            if _UNSAFE_BLANK.search(text):
+            if any(s in text for s in self.special):
+                words.append(_BARE + text)
+            elif _UNSAFE_BLANK.search(text):
                 words += [p[1:] if p[0] == " " else _BARE + p for p in _SAFE_CUT.split(text) if p]
             elif text:
                 first = len(words)
