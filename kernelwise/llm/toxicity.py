@@ -18,15 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kernelwise.llm.tables import broadcast_if_small, written
+from kernelwise.llm.tables import broadcast_if_small, prepare_workers, written
 from kernelwise.llm.tokens import text_chunks
-from kernelwise.session import ship_package
 
 #: Lengths of the character n-grams, and bits of their hashes: the model has 2**BITS weights.
 SIZES = (4, 5, 6)
 BITS = 20
-#: Labelled texts of each class that the regression is fitted on, at most.
-FIT_ROWS = 10_000
+#: Characters of the labelled texts of each class that the regression is fitted on, about; whole texts are drawn by a hash of the key.
+FIT_CHARS = 25_000_000
 #: Documents that the prior adds to an n-gram's count.
 PRIOR = 10.0
 #: Least log-likelihood statistic of an n-gram that is used; chance alone exceeds it once in 10,000 n-grams.
@@ -164,18 +163,15 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts that ``labels`` marks 0 or 1; other labels and null keys are ignored.
 
-    Log-count ratios cover every labelled text; the regression takes at most FIT_ROWS of each class, chosen by a hash of the key.
+    Log-count ratios cover every labelled text; the regression takes about FIT_CHARS characters of each class.
     Without texts of both classes the model scores everything by the classes' share alone.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     labelled = _labelled(docs, labels, key, text, label)
     ratios = log_count_ratios(labelled)
-    spread = F.xxhash64("key")
-    known = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
-    sample = None
-    for value in (0, 1):
-        part = known.where(F.col("toxic") == value).distinct().orderBy(spread, "key").limit(FIT_ROWS)
-        sample = part if sample is None else sample.union(part)
+    sizes = {r.toxic: r.chars for r in labelled.groupBy("toxic").agg(F.sum(F.length("text")).alias("chars")).collect()}
+    share = F.when(F.col("toxic") == 1, FIT_CHARS / max(sizes.get(1) or 0, 1)).otherwise(FIT_CHARS / max(sizes.get(0) or 0, 1))
+    sample = labelled.where(F.pmod(F.xxhash64("key"), F.lit(1 << 30)) < share * (1 << 30))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,10 +182,9 @@ def train_toxicity(
             )
 
     rows = (
-        labelled.join(F.broadcast(sample.select("key").distinct()), "key", "left_semi")
-        .select("toxic", "text")
+        sample.select("toxic", "text")
         .mapInArrow(features, "toxic int, features binary")
-        .toArrow()
+        .toArrow()  # bounded by FIT_CHARS
     )
     toxic = rows["toxic"].to_numpy().astype(np.float64)
     if not len(rows) or toxic.min() == toxic.max():
