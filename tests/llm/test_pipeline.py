@@ -45,3 +45,10 @@ def test_each_stage_takes_what_it_should(spark, tmp_path):
     assert set(packed["doc_id"]) == kept[3].keys()
     assert packed.groupby("sequence_id")["length"].sum().max() <= 1024
     assert np.isclose(packed.groupby("doc_id")["length"].sum(), packed.groupby("doc_id")["example_tokens"].first()).all()
+
+
+def test_an_empty_table_gives_no_sequences(spark, tmp_path):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

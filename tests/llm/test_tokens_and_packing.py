@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from conftest import *  # noqa: F403
+from pyspark.sql import functions as F
 
 from kernelwise.llm.packing import Limits, Packer, pack_texts
 from kernelwise.llm.token_files import SequenceFile, read_token_files, write_token_files
@@ -14,9 +14,7 @@ from kernelwise.llm.tokens import WordEncoder, tokenizer_json
 def tokenizer():
     from tokenizers import Tokenizer
 
-    found = Tokenizer.from_str(tokenizer_json())
-    found.encode_special_tokens = True
-    return found
+    return Tokenizer.from_str(tokenizer_json())
 
 
 def expected_ids(tokenizer, text):
@@ -26,7 +24,7 @@ def expected_ids(tokenizer, text):
 def test_word_encoder_equals_whole_texts(tokenizer):
     texts = [
         "", " ", "  ", "   a", "a  b   c", "a \n b", "a\n \nb", " lead", "trail ", "trail  ", "it's we'll", "x\u00a0 y", "<|endoftext|> z",
-        "tab\t tab", "1 22  333", "a\u001c b", "a \u001c b", "é 漢 字 😀 ", "\r\n \r\n", "word, word. word", "a \u2003 b",
+        "tab\t tab", "1 22  333", "a  <|endoftext|>  b <|endoftext|>", "a\u001c b", "a \u001c b", "é 漢 字 😀 ", "\r\n \r\n", "word, word. word", "a \u2003 b",
     ]
     ids, at = WordEncoder(tokenizer_json()).encode(texts)
     for i, text in enumerate(texts):
@@ -74,6 +72,13 @@ def test_packer_keeps_all_limits_and_wastes_little():
     assert len(used) <= 1.1 * max(sizes.sum() / 1024, (sizes - free).sum() / 700) + 2
 
 
+def test_short_texts_leave_little_padding(spark):
+    docs = spark.createDataFrame([(i, "a b c"[: 1 + i % 5]) for i in range(20_000)], "doc_id long, text string").coalesce(1)
+    packed = pack_texts(docs, tokenizer_json(), limits=Limits(segments=1024))
+    used = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.count("*").alias("sequences"), F.sum("n").alias("tokens")).first()
+    assert used.sequences <= used.tokens / 1024 + 1
+
+
 def test_prompts_bear_no_loss(spark):
     # Made-up questions and answers for the test.
     rows = [(i, "what is this " * 20, "an answer " * 5) for i in range(30)]
@@ -98,8 +103,11 @@ def test_token_files_round_trip(odd_documents, no_documents, tokenizer, tmp_path
         at += len(ids)
     first = files.orderBy("part").first()
     sequences = SequenceFile(first["file"])
-    flat = np.concatenate([i[m > 0] for i, m in map(sequences.__getitem__, range(len(sequences)))])
+    flat = np.concatenate([i[m.to_numpy(zero_copy_only=False)] for i, m in map(sequences.__getitem__, range(len(sequences)))])
     assert len(flat) == first["tokens"] and len(sequences[0][0]) == 64
-    assert not sequences[0][0].flags.owndata
+    ids, mask = sequences[1]
+    within = lambda values, buffer: buffer.address <= values < buffer.address + buffer.size
+    batch = sequences.batches[0]
+    assert within(ids.ctypes.data, batch.column(0).values.buffers()[1]) and mask.buffers()[1].address == batch.column(1).values.buffers()[1].address
     assert not [n for n in os.listdir(f"{tmp_path}/tokens") if not n.endswith(".arrow")]
     assert read_token_files(write_token_files(no_documents, tokenizer_json(), folder + "0")).collect() == []
