@@ -25,7 +25,7 @@ from kernelwise.llm.tokens import text_chunks
 SIZES = (4, 5, 6)
 BITS = 20
 #: Characters of the labelled texts of each class that the regression is fitted on, about; whole texts are drawn by a hash of the key.
-FIT_CHARS = 25_000_000
+FIT_CHARS = 10_000_000
 #: Documents that the prior adds to an n-gram's count.
 PRIOR = 10.0
 #: Least log-likelihood statistic of an n-gram that is used; chance alone exceeds it once in 10,000 n-grams.
