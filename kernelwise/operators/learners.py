@@ -8,18 +8,13 @@ into vectors and back and fixes each model's settings.
 
 Re-aimed models, because MLlib has no direct equivalent:
 
-* boosted trees: MLlib gradient boosting is binary only, so one
-  ``GBTClassifier`` per class is fitted (one against the rest) with early
-  stopping on a validation share, and the per-class probabilities are
-  normalised to sum to one;
-* the perceptron: ``MultilayerPerceptronClassifier`` has sigmoid hidden
-  layers, no row weights and no early stopping, so rows are fitted as they
-  are, with a fixed iteration budget;
+* boosted trees and networks: MLlib boosting is binary only, and its perceptron has
+  neither rectified units nor early stopping, so ``task_models`` fits them, each in one task;
 * the Gaussian-kernel support-vector machine: MLlib has only linear SVMs,
   so rows are lifted by random Fourier features (Rahimi and Recht, 2007),
   whose inner products approximate the Gaussian kernel, and one
   ``LinearSVC`` per class (one against the rest) is fitted on the lift;
-  class probabilities are the softmax of the per-class margins.
+  class probabilities come from a logistic model of the margins, fitted on rows that the machines did not see.
 """
 
 from __future__ import annotations
@@ -32,18 +27,16 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from pyspark.ml.classification import (
-    GBTClassifier,
     LinearSVC,
     LogisticRegression,
-    MultilayerPerceptronClassifier,
     RandomForestClassifier,
 )
 from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kernelwise.functions.random import uniform
+from kernelwise.operators.task_models import FITTERS, bounded_sample, fit_models
 
 
 def _per_class(fit_one, n_classes: int) -> list:
@@ -93,31 +86,19 @@ class Learner:
             if weight:
                 est.setWeightCol(weight)
             return Fitted(self, [est.fit(data)], n_classes)
-        if kind == "boosted":
-            val_share = p.pop("validation", 0.1)
-            data = data.withColumn("_val", uniform(seed, "gbt-validation", F.col("row_id")) < F.lit(val_share))
-            data = data.persist(StorageLevel.MEMORY_AND_DISK)
-
-            def one(c):
-                est = GBTClassifier(featuresCol="_v", labelCol="_yc", maxIter=p.get("maxIter", 1000),
-                                    maxDepth=p.get("maxDepth", 4), stepSize=p.get("stepSize", 0.1),
-                                    subsamplingRate=p.get("subsample", 0.9), seed=seed + c,
-                                    validationIndicatorCol="_val", validationTol=p.get("validationTol", 0.001),
-                                    lossType="logistic")
-                if weight:
-                    est.setWeightCol(weight)
-                return est.fit(data.withColumn("_yc", (F.col("label_idx") == c).cast("double")))
-
-            models = _per_class(one, n_classes)
-            data.unpersist()
-            return Fitted(self, models, n_classes)
+        if kind in FITTERS:
+            [model] = fit_models(rows.sparkSession, kind, bounded_sample(rows, weight), n_classes, [{"seed": seed, **p}])
+            return model
         if kind == "svm":
             dim = len(rows.select("features").first()[0])
             lift = random_fourier(dim, p.pop("components", 100), p.pop("gamma", 1.0 / dim), seed)
             data = _vectors(lift(rows)).withColumn("_y", F.col("label_idx").cast("double"))
             n = data.count()
-            c_inv = 1.0 / (p.pop("C", 1.0) * max(n, 1))
-            data = data.persist(StorageLevel.MEMORY_AND_DISK)
+            c_inv = 1.0 / (p.pop("C", 10.0) * max(n, 1))
+            # a fifth of the rows is kept from the margins' fit and calibrates them
+            apart = F.pmod(F.xxhash64("row_id", F.lit("calibration")), F.lit(5)) == 0
+            every = data.persist(StorageLevel.MEMORY_AND_DISK)
+            data = every.where(~apart)
 
             def one(c):
                 est = LinearSVC(featuresCol="_v", labelCol="_yc", regParam=c_inv, maxIter=p.get("maxIter", 100),
@@ -126,15 +107,13 @@ class Learner:
                     est.setWeightCol(weight)
                 return est.fit(data.withColumn("_yc", (F.col("label_idx") == c).cast("double")))
 
-            models = _per_class(one, n_classes)
-            data.unpersist()
-            return Fitted(self, models, n_classes, prepare=lift)
-        if kind == "mlp":
-            dim = len(rows.select("features").first()[0])
-            est = MultilayerPerceptronClassifier(featuresCol="_v", labelCol="_y",
-                                                 layers=[dim, *p.pop("hidden", [512, 256]), n_classes],
-                                                 maxIter=p.pop("maxIter", 200), seed=seed, blockSize=128, **p)
-            return Fitted(self, [est.fit(data)], n_classes)
+            fitted = Fitted(self, _per_class(one, n_classes), n_classes)
+            held = fitted.margins(every.where(apart)).withColumnRenamed("features", "_m").join(
+                every.where(apart).select("row_id", "label_idx"), "row_id").withColumnRenamed("_m", "features")
+            fitted.calibration = Learner("logistic").fit(held, n_classes)
+            fitted.prepare = lift
+            every.unpersist()
+            return fitted
         raise ValueError(f"unknown learner {kind}")
 
 
@@ -160,31 +139,25 @@ class Fitted:
     models: list
     n_classes: int
     prepare: Callable[[DataFrame], DataFrame] | None = None
+    calibration: "Fitted | None" = None
+
+    def margins(self, rows: DataFrame) -> DataFrame:
+        """row_id and, as features, the margin of each class's machine."""
+        scored = _vectors(rows).select("row_id", "_v")
+        margins = []
+        for c, m in enumerate(self.models):
+            scored = m.setRawPredictionCol(f"_r{c}").setPredictionCol(f"_y{c}").transform(scored).drop(f"_y{c}")
+            margins.append(vector_to_array(f"_r{c}")[1])
+        return scored.select("row_id", F.array(*margins).alias("features"))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """row_id, probability (entries sum to one)."""
         if self.prepare is not None:
             rows = self.prepare(rows)
-        if self.learner.name == "svm":
-            scored = _vectors(rows).select("row_id", "_v")
-            margins = []
-            for c, m in enumerate(self.models):
-                scored = m.setRawPredictionCol(f"_r{c}").setPredictionCol(f"_y{c}").transform(scored).drop(f"_y{c}")
-                margins.append(vector_to_array(f"_r{c}")[1])
-            from kernelwise.functions.probability import softmax
-
-            return scored.select("row_id", softmax(F.array(*margins)).alias("probability"))
-        if self.learner.name != "boosted":
-            return _probabilities(self.models[0], rows, self.n_classes)
-        scored = _vectors(rows).select("row_id", "_v")
-        cols = []
-        for c, m in enumerate(self.models):
-            scored = m.setProbabilityCol(f"_p{c}").setRawPredictionCol(f"_r{c}").setPredictionCol(f"_y{c}").transform(
-                scored).drop(f"_r{c}", f"_y{c}")
-            cols.append(vector_to_array(f"_p{c}")[1])
-        total = sum(cols[1:], cols[0])
-        return scored.select("row_id", F.array(*[x / total for x in cols]).alias("probability"))
+        if self.calibration is not None:
+            return self.calibration.score(self.margins(rows))
+        return _probabilities(self.models[0], rows, self.n_classes)
 
-    def save(self, path: str) -> None:
+    def save(self, path: str, spark: SparkSession) -> None:
         for i, m in enumerate(self.models):
             m.write().overwrite().save(f"{path.rstrip('/')}/model-{i}")

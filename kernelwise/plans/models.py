@@ -1,16 +1,18 @@
 """Model jobs: fitted classifiers scoring the unlabelled rows, out-of-fold
 scores, cross-validation, and train-versus-test drift measures.
 
-All fitting is MLlib over the clean training rows; folds come from the
-keyed stratified assignment, so a rerun (or a restarted executor) sees the
-same folds.  Fold scores are written per (view, seed, learner, fold) under
-the output folder, and a restarted job reuses the folds already written.
+Folds come from the keyed stratified assignment, so a rerun (or a restarted
+executor) sees the same folds.  Fold scores are saved by view, seed and learner
+in the shared folder, and a later session reuses the folds already written.
 """
 
 from __future__ import annotations
 
 import hashlib
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,24 +24,30 @@ from kernelwise.operators import labels as L
 from kernelwise.operators import scores as S
 from kernelwise.operators.learners import Learner
 from kernelwise.operators.scaling import ZScore
+from kernelwise.operators.task_models import FITTERS, bounded_sample, fit_models
 from kernelwise.plans.sampling import assign_folds
-from kernelwise.session import checkpoint_dir, output_dir
+from kernelwise.session import output_dir, saved, shared_dir
 from kernelwise.sources.tables import FEATURE_DIM, test_rows, training_rows
 from kernelwise.sources.writers import append_run_record
 
-# Standardise inputs for these learners; trees are scale-free.
-STANDARDISED = {"logistic", "mlp"}
+# Standardise inputs for these learners; trees are scale-free, and networks scale their own.
+STANDARDISED = {"logistic", "svm"}
 
 
-def _labelled(spark: SparkSession, root: str, standardise: bool):
+def clean_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, list]:
+    """Training rows with label_idx, test rows, and the labels in ascending order."""
     train = training_rows(spark, root).select("row_id", "label", "features")
-    test = test_rows(spark, root).select("row_id", "features")
     labels = L.label_list(train)
-    if standardise:
-        z = ZScore.fit(train, FEATURE_DIM)
-        train = z.transform(train)
-        test = z.transform(test)
-    return L.encode_labels(train, labels), test, labels
+    return L.encode_labels(train, labels), test_rows(spark, root).select("row_id", "features"), labels
+
+
+def fit_scaled(learner: str, train: DataFrame, n_classes: int, params: dict | None = None, weight: str | None = None,
+               seed: int = 42) -> Callable[[DataFrame], DataFrame]:
+    """A function that scores rows, by a learner fitted on ``train`` and, where it needs scaled inputs, a scaler fitted on the same rows."""
+    scaler = ZScore.fit(train, len(train.first()["features"])) if learner in STANDARDISED else None
+    scaled = lambda rows: scaler.transform(rows) if scaler else rows
+    fitted = Learner(learner, params or {}).fit(scaled(train), n_classes, weight=weight, seed=seed)
+    return lambda rows: fitted.score(scaled(rows))
 
 
 def with_label(scored: DataFrame, labels: list) -> DataFrame:
@@ -50,10 +58,13 @@ def with_label(scored: DataFrame, labels: list) -> DataFrame:
 def fit_and_score(spark: SparkSession, root: str, learner: str, params: dict | None = None,
                   save_as: str | None = None) -> DataFrame:
     """row_id, probability, label, confidence of every clean test row under one learner."""
-    train, test, labels = _labelled(spark, root, learner in STANDARDISED)
+    train, test, labels = clean_rows(spark, root)
+    if learner in STANDARDISED:
+        scaler = ZScore.fit(train, FEATURE_DIM)
+        train, test = scaler.transform(train), scaler.transform(test)
     fitted = Learner(learner, params or {}).fit(train, len(labels))
     if save_as:
-        fitted.save(output_dir(spark, save_as))
+        fitted.save(output_dir(spark, save_as), spark)
     return with_label(fitted.score(test), labels).select("row_id", "probability", "label", "confidence")
 
 
@@ -67,26 +78,62 @@ def forest_classifier(spark: SparkSession, root: str, trees: int = 300) -> DataF
     return fit_and_score(spark, root, "forest", {"numTrees": trees}, save_as="forest_classifier")
 
 
-def boosted_classifier(spark: SparkSession, root: str, rounds: int = 200) -> DataFrame:
-    """Gradient-boosted trees, one per class against the rest, early stopping on a 10% share; saved."""
-    return fit_and_score(spark, root, "boosted", {"maxIter": rounds}, save_as="boosted_classifier")
+def boosted_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Gradient-boosted trees on the softmax loss, stopped early on a stratified 10% holdout; the model is saved."""
+    return fit_and_score(spark, root, "boosted", save_as="boosted_classifier")
 
 
-def mlp_classifier(spark: SparkSession, root: str, max_iter: int = 200) -> DataFrame:
-    """512-256 perceptron on z-scored features."""
-    return fit_and_score(spark, root, "mlp", {"maxIter": max_iter})
+def mlp_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Network of 512 and 256 rectified units, stopped early on 10% of the rows."""
+    return fit_and_score(spark, root, "mlp")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+def table_digest(*tables: DataFrame) -> str:
+    """Names the content of some tables, whatever the order of their rows."""
+    parts = []
+    for table in tables:
+        parts += table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:16]
+
 
+def fold_scores(train: DataFrame, test: DataFrame, n_classes: int, learner: str, folder: str, params: dict | None = None,
+                k: int = 5, seed: int = 42, extra: DataFrame | None = None) -> DataFrame:
+    """row_id, split, fold, probability of each fold's model on its held-out rows ('oof') and on all test rows ('test').
 
-def _scores_base(spark: SparkSession) -> str:
-    base = spark.conf.get("kernelwise.output.dir", None) or checkpoint_dir(spark).rstrip("/") + "/outputs"
-    return base.rstrip("/") + "/fold_scores"
+    ``train`` has row_id, features, label_idx and fold.  ``extra`` rows (row_id, features, label_idx, weight) join every fitting side.
+    Each fold's scores are saved under ``folder`` and reused when they are there.
+    """
+    spark, models = train.sparkSession, []
+
+    def model(f: int) -> Callable[[DataFrame], DataFrame]:
+        rows = train.select("row_id", "features", "label_idx", "fold", F.lit(1.0).alias("weight"))
+        if extra is not None:
+            rows = rows.unionByName(extra.withColumn("fold", F.lit(-1)))
+        if learner not in FITTERS:
+            return fit_scaled(learner, rows.where(F.col("fold") != f), n_classes, params, "weight", seed)
+        if not models:  # all folds side by side
+            sample = bounded_sample(rows, "weight", "fold")
+            models.extend(fit_models(spark, learner, sample, n_classes, [{"without": i, "seed": seed, **(params or {})} for i in range(k)]))
+        return models[f].score
+
+    def scores(f: int) -> DataFrame:
+        score = model(f)
+        held = score(train.where(F.col("fold") == f)).withColumn("split", F.lit("oof"))
+        return held.unionByName(score(test).withColumn("split", F.lit("test")))
+
+    # Fitting is a chain of small jobs; those of different folds overlap.
+    with ThreadPoolExecutor(1 if learner in FITTERS else k) as pool:
+        parts = list(pool.map(lambda f: saved(spark, f"{folder}/fold-{f}", lambda: scores(f)).withColumn("fold", F.lit(f)), range(k)))
+    return reduce(DataFrame.unionByName, parts).select("row_id", "split", "fold", "probability")
+
+
+def fold_means(scores: DataFrame, n_classes: int) -> DataFrame:
+    """The scores with one row for each test row, the mean over the folds."""
+    mean = F.array(*mean_vectors("probability", n_classes)).alias("probability")
+    tested = scores.where("split = 'test'").groupBy("row_id").agg(mean)
+    return scores.where("split = 'oof'").unionByName(
+        tested.select("row_id", F.lit("test").alias("split"), F.lit(None).cast("int").alias("fold"), "probability")
+    )
 
 
 def out_of_fold(spark: SparkSession, root: str, learner: str = "logistic", params: dict | None = None,
@@ -94,34 +141,14 @@ def out_of_fold(spark: SparkSession, root: str, learner: str = "logistic", param
     """row_id, split, fold, probability, label: held-out scores of every training row and
     the mean of the k fold models on every test row.
 
-    Each fold's scores are written once under a folder named by view, seed,
-    learner, parameters and input folder; a rerun reuses folds already there.
+    Scores are saved by view, seed, learner, settings and the rows' content; a later session reuses them.
     """
-    train, test, labels = _labelled(spark, root, learner in STANDARDISED)
-    folds = assign_folds(train, k, seed)
-    train = train.join(folds, "row_id")
-    tag = hashlib.md5(repr((root, sorted((params or {}).items()), k)).encode()).hexdigest()[:12]
-    base = f"{_scores_base(spark)}/{view}/{seed}/{learner}/{tag}"
-    parts = []
-    for f in range(k):
-        path = f"{base}/fold={f}"
-        if not _exists(spark, path):
-            fitted = Learner(learner, params or {}).fit(train.where(F.col("fold") != f), len(labels), seed=seed)
-            held = fitted.score(train.where(F.col("fold") == f)).withColumn("split", F.lit("oof"))
-            tested = fitted.score(test).withColumn("split", F.lit("test"))
-            held.unionByName(tested).write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).withColumn("fold", F.lit(f)))
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    width = len(labels)
-    oof = allp.where(F.col("split") == "oof").select("row_id", "split", F.col("fold").cast("int").alias("fold"), "probability")
-    tst = allp.where(F.col("split") == "test").groupBy("row_id").agg(
-        *[m.alias(f"m{i}") for i, m in enumerate(mean_vectors("probability", width))]).select(
-        "row_id", F.lit("test").alias("split"), F.lit(None).cast("int").alias("fold"),
-        F.array(*[F.col(f"m{i}") for i in range(width)]).alias("probability"))
-    out = oof.unionByName(tst)
-    return out.withColumn("label", L.decode_labels(argmax("probability"), labels).cast("int"))
+    train, test, labels = clean_rows(spark, root)
+    train = train.join(assign_folds(train, k, seed), "row_id")
+    settings = hashlib.sha256(repr((sorted((params or {}).items()), k)).encode()).hexdigest()[:8]
+    folder = f"{shared_dir(spark)}/fold_scores/{table_digest(train, test)}/{view}/{seed}/{learner}/{settings}"
+    scores = fold_means(fold_scores(train, test, len(labels), learner, folder, params, k, seed), len(labels))
+    return scores.withColumn("label", L.decode_labels(argmax("probability"), labels).cast("int"))
 
 
 def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +178,7 @@ def cross_validate(spark: SparkSession, root: str, learner: str = "logistic", k:
     rows = out.collect()
     result = spark.createDataFrame(rows, out.schema)
     pooled_row = [r for r in rows if r["kind"] == "pooled"]
-    log_path = run_log or spark.conf.get("kernelwise.runlog.path", None) or (_scores_base(spark) + "/../run_log")
+    log_path = run_log or spark.conf.get("kernelwise.runlog.path", None) or f"{shared_dir(spark)}/run_log"
     append_run_record(
         spark, log_path, f"cross_validate_{learner}", "kernelwise.plans.models.cross_validate",
         train_path=root, cv_folds=k, seed=seed, model={"learner": learner},

@@ -4,6 +4,7 @@ checkpoint folder used to cut lineage in iterative jobs."""
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,17 +86,36 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder for written tables, the same in each session with the same settings.
+
+    It is ``kernelwise.output.dir`` when set, else ``outputs`` beside the
+    checkpoints of all sessions (shared storage on a cluster).
+    """
+    base = spark.conf.get("kernelwise.output.dir", None)
+    # Spark gives each session a folder of its own under the one that was set.
+    return (base or checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/outputs").rstrip("/")
+
+
 def output_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one job's written tables.
+    """A fresh folder for one job's written tables, so reruns never overwrite earlier output."""
+    import uuid
 
-    The base is ``kernelwise.output.dir`` when set, else an ``outputs``
-    folder beside the checkpoints (shared storage on a cluster).  Each call
-    gets its own sub-folder, so reruns never overwrite earlier output.
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def saved(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table under ``path``, made and written unless an earlier run has finished it.
+
+    Each attempt writes to a folder of its own, and only a complete one is read,
+    so a job that was stopped goes on with the first unfinished table.
     """
-    import os
     import uuid
 
-    base = spark.conf.get("kernelwise.output.dir", None)
-    if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/outputs"
-    return f"{base.rstrip('/')}/{name}/{uuid.uuid4().hex[:12]}"
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/_SUCCESS")
+    files = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = sorted(str(f.getPath().getParent()) for f in files.globStatus(hadoop) or [])
+    if not done:
+        done = [f"{path}/{uuid.uuid4().hex[:12]}"]
+        make().write.parquet(done[0])
+    return spark.read.parquet(done[0])
