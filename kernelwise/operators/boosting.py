@@ -10,7 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-BINS = 64
+BINS = 32
+#: Least weight of the rows in a leaf.
+LEAST_LEAF = 3
+#: Boosting also ends when the fitted rows' log loss is below this: later trees would change next to nothing.
+SETTLED = 0.01
 
 
 def softmax_rows(margins: np.ndarray) -> np.ndarray:
@@ -33,52 +37,67 @@ def mean_log_loss(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray)
 
 
 @dataclass
-class BoostedTrees:
-    """Trees as heaps: node i has the children 2i+1 and 2i+2; the last level holds the leaves' steps."""
+class Tree:
+    """Nodes in order of level.  A row goes to node ``child`` or, with a bin above ``cut``, to the one after; leaves have no child."""
+
+    feature: np.ndarray
+    cut: np.ndarray
+    child: np.ndarray  # 0 for leaves
+    steps: np.ndarray  # nodes x classes
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        row, node = np.arange(len(bins)), np.zeros(len(bins), np.int64)
+        while (inner := self.child[node] > 0).any():
+            node = np.where(inner, self.child[node] + (bins[row, self.feature[node]] > self.cut[node]), node)
+        return node
 
+
+@dataclass
+class BoostedTrees:
     edges: list[np.ndarray]  # of each feature's bins
     start: np.ndarray  # margins before the first tree
-    features: np.ndarray  # trees x inner nodes
-    cuts: np.ndarray  # rows in bins above the cut go right
-    steps: np.ndarray  # trees x leaves x classes
+    trees: list[Tree]
 
     def binned(self, x: np.ndarray) -> np.ndarray:
         return np.stack([np.searchsorted(e, x[:, j], side="left") for j, e in enumerate(self.edges)], 1)
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
-        bins, row = self.binned(x), np.arange(len(x))
-        margins = np.tile(self.start, (len(x), 1))
-        inner = self.features.shape[1]
-        for features, cuts, steps in zip(self.features, self.cuts, self.steps):
-            node = np.zeros(len(x), np.int64)
-            while inner and node[0:1].min(initial=inner) < inner:
-                node = 2 * node + 1 + (bins[row, features[node]] > cuts[node])
-            margins += steps[node - inner]
+        bins, margins = self.binned(x), np.tile(self.start, (len(x), 1))
+        for tree in self.trees:
+            margins += tree.steps[tree.leaves(bins)]
         return softmax_rows(margins)
 
 
-def _grow(bins: np.ndarray, slopes: np.ndarray, weights: np.ndarray, depth: int, ridge: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Features and cuts of one tree's inner nodes, and the leaf of each row."""
-    n, d = bins.shape
-    features, cuts = np.zeros(2**depth - 1, np.int64), np.full(2**depth - 1, BINS)
-    node, cells = np.zeros(n, np.int64), bins + np.arange(d) * BINS
+def grow_tree(bins: np.ndarray, slopes: np.ndarray, weights: np.ndarray, depth: int, ridge: float) -> tuple[Tree, np.ndarray]:
+    """The tree that fits the slopes best, without steps yet, and the leaf of each row."""
+    d = bins.shape[1]
+    feature, cut, child = [np.zeros(1, np.int64)], [np.zeros(1, np.int64)], [np.zeros(1, np.int64)]
+    leaf, first, rows = np.zeros(len(bins), np.int64), 0, np.arange(len(bins))
     parts = np.concatenate([slopes, weights[:, None]], 1)
-    for level in range(depth):
-        width = 2**level
-        place = (node[:, None] * (d * BINS) + cells).ravel()
-        sums = np.stack([np.bincount(place, np.repeat(p, d), width * d * BINS) for p in parts.T], -1)
+    cells = bins + np.arange(d) * BINS
+    gain = lambda s: (s[..., :-1] ** 2).sum(-1) / (s[..., -1] + ridge)
+    for _ in range(depth):
+        width = len(child[-1])
+        place = ((leaf[rows] - first)[:, None] * (d * BINS) + cells[rows]).ravel()
+        sums = np.stack([np.bincount(place, np.repeat(p, d), width * d * BINS) for p in parts[rows].T], -1)
         left = sums.reshape(width, d, BINS, -1).cumsum(2)
-        total = left[:, :, -1:, :]
-        right = total - left
-        gain = lambda s: (s[..., :-1] ** 2).sum(-1) / (s[..., -1] + ridge)
-        gains = gain(left) + gain(right) - gain(total)
-        gains[np.minimum(left[..., -1], right[..., -1]) < 1e-9] = 0  # one side would be empty
-        best = gains.reshape(width, -1).argmax(1)
-        split = gains.reshape(width, -1)[np.arange(width), best] > 1e-12
-        at = width - 1 + np.arange(width)
-        features[at], cuts[at] = best // BINS, np.where(split, best % BINS, BINS)
-        node = 2 * node + (bins[np.arange(n), features[at][node]] > cuts[at][node])
-    return features, cuts, node
+        right = left[:, :, -1:, :] - left
+        gains = gain(left) + gain(right) - gain(left[:, :, -1:, :])
+        gains[np.minimum(left[..., -1], right[..., -1]) < LEAST_LEAF] = 0
+        gains = gains.reshape(width, -1)
+        best = gains.argmax(1)
+        split = gains[np.arange(width), best] > 1e-9
+        if not split.any():
+            break
+        feature[-1], cut[-1] = best // BINS, best % BINS
+        child[-1] = np.where(split, first + width + 2 * (np.cumsum(split) - 1), 0)
+        rows = rows[split[leaf[rows] - first]]
+        own = leaf[rows] - first
+        leaf[rows] = child[-1][own] + (bins[rows, feature[-1][own]] > cut[-1][own])
+        first += width
+        for part in (feature, cut, child):
+            part.append(np.zeros(2 * split.sum(), np.int64))
+    return Tree(*map(np.concatenate, (feature, cut, child)), np.zeros(0)), leaf
 
 
 def fit_boosted_trees(
@@ -93,32 +112,30 @@ def fit_boosted_trees(
     held = stratified_holdout(labels, 0.1, rng) if patience else np.zeros(len(labels), bool)
     edges = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1])) for column in x[~held].T]
     shares = np.bincount(labels[~held], weights[~held], n_classes) + 1e-3
-    model = BoostedTrees(edges, np.log(shares / shares.sum()), *[np.zeros(0)] * 3)
+    model = BoostedTrees(edges, np.log(shares / shares.sum()), [])
     bins = model.binned(x)
     margins = np.tile(model.start, (len(x), 1))
     truth = np.eye(n_classes)[labels]
     fit = np.flatnonzero(~held)
-    trees, best, best_loss = [], 0, np.inf
+    best, best_loss = 0, np.inf
     for round_no in range(1, rounds + 1):
         own = fit[rng.random(len(fit)) < subsample]
         p = softmax_rows(margins[own])
-        slopes = (truth[own] - p) * weights[own, None]
-        features, cuts, leaf = _grow(bins[own], slopes, weights[own], depth, ridge)
-        curve = p * (1 - p) * weights[own, None]
-        by_leaf = lambda v: np.stack([np.bincount(leaf, c, 2**depth) for c in v.T], 1)
-        steps = learning_rate * by_leaf(slopes) / (by_leaf(curve) + ridge / n_classes)
-        node = np.zeros(len(x), np.int64)
-        for _ in range(depth):
-            node = 2 * node + 1 + (bins[np.arange(len(x)), features[node]] > cuts[node])
-        margins += steps[node - len(features)]
-        trees.append((features, cuts, steps))
-        if patience:
-            loss = mean_log_loss(margins[held], labels[held], weights[held]) if held.any() else 0.0
+        slopes, curves = (truth[own] - p) * weights[own, None], p * (1 - p) * weights[own, None]
+        tree, leaf = grow_tree(bins[own], slopes, weights[own], depth, ridge)
+        by_leaf = lambda v: np.stack([np.bincount(leaf, c, len(tree.child)) for c in v.T], 1)
+        tree.steps = learning_rate * by_leaf(slopes) / (by_leaf(curves) + ridge / n_classes)
+        margins += tree.steps[tree.leaves(bins)]
+        model.trees.append(tree)
+        if patience and held.any():
+            loss = mean_log_loss(margins[held], labels[held], weights[held])
             if loss < best_loss - 1e-6:
                 best, best_loss = round_no, loss
             elif round_no - best >= patience:
                 break
         else:
             best = round_no
-    model.features, model.cuts, model.steps = (np.stack(part) for part in zip(*trees[:best]))
+        if mean_log_loss(margins[fit], labels[fit], weights[fit]) < SETTLED:
+            break
+    model.trees = model.trees[:best]
     return model

@@ -113,11 +113,15 @@ class TaskModel:
         return mean_scores([self], rows)
 
     def save(self, path: str, spark: SparkSession) -> None:
-        spark.createDataFrame([(self.kind, pickle.dumps(self))], "kind string, model binary").coalesce(1).write.parquet(path)
+        save_model(self, path, spark)
 
 
-def load_model(spark: SparkSession, path: str) -> TaskModel:
-    """A model that ``TaskModel.save`` wrote; only read folders that you trust, as it is unpickled."""
+def save_model(model: object, path: str, spark: SparkSession) -> None:
+    spark.createDataFrame([(type(model).__name__, pickle.dumps(model))], "kind string, model binary").coalesce(1).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> object:
+    """A model that ``save_model`` wrote; only read folders that you trust, as it is unpickled."""
     return pickle.loads(spark.read.parquet(path).first().model)
 
 

@@ -250,10 +250,15 @@ def pseudo_label_consensus(spark: SparkSession, root: str, min_confidence: float
                            min_agreement: float = 1.0, min_view_agreement: float = 0.66,
                            max_rows: int = 10000, power: float = 1.0) -> DataFrame:
     """Test rows where the saved runs agree confidently, with label and weight (top max_rows)."""
-    test = _test_scores(spark, root)
-    sv = S.soft_vote(test, WIDTH).select("row_id", P.top("probability").alias("confidence"))
-    mv = S.majority_vote(test, SCORE_LABELS).select("row_id", "label", "agreement")
-    va = S.view_agreement(test, SCORE_LABELS).select("row_id", "view_agreement")
+    return consensus(_test_scores(spark, root), SCORE_LABELS, min_confidence, min_agreement, min_view_agreement, max_rows, power)
+
+
+def consensus(test: DataFrame, labels: list, min_confidence: float = 0.92, min_agreement: float = 1.0,
+              min_view_agreement: float = 0.66, max_rows: int = 10000, power: float = 1.0) -> DataFrame:
+    """The same for any runs' scores: row_id, view, seed, model, probability in the order of ``labels``."""
+    sv = S.soft_vote(test, len(labels)).select("row_id", P.top("probability").alias("confidence"))
+    mv = S.majority_vote(test, labels).select("row_id", "label", "agreement")
+    va = S.view_agreement(test, labels).select("row_id", "view_agreement")
     q = sv.join(mv, "row_id").join(va, "row_id").where(
         (F.col("confidence") >= min_confidence) & (F.col("agreement") >= min_agreement)
         & (F.col("view_agreement") >= min_view_agreement)

@@ -104,8 +104,8 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex[:12]}"
 
 
-def saved(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> DataFrame:
-    """The table under ``path``, made and written unless an earlier run has finished it.
+def saved(spark: SparkSession, path: str, make: Callable[[], DataFrame], by: str | None = None) -> DataFrame:
+    """The table under ``path``, made and written (partitioned ``by`` a column) unless an earlier run has finished it.
 
     Each attempt writes to a folder of its own, and only a complete one is read,
     so a job that was stopped goes on with the first unfinished table.
@@ -117,5 +117,5 @@ def saved(spark: SparkSession, path: str, make: Callable[[], DataFrame]) -> Data
     done = sorted(str(f.getPath().getParent()) for f in files.globStatus(hadoop) or [])
     if not done:
         done = [f"{path}/{uuid.uuid4().hex[:12]}"]
-        make().write.parquet(done[0])
+        make().write.parquet(done[0], partitionBy=by)
     return spark.read.parquet(done[0])
