@@ -31,6 +31,8 @@ BURST, FULL = 1 << 16, 1 << 22
 WINDOW = 2_000_000
 #: Bits of the filter for each frequent phrase, and in all: beyond that it lets more rare phrases pass, which only costs time.
 FILTER_BITS, MOST_FILTER_BITS = 32, 1 << 28
+#: Parts of a language whose phrases are ranked apart first.
+RANK_PARTS = 128
 
 WORD, BLANK, END = 0, 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -242,9 +244,9 @@ def mine_phrases(
     triples = count_phrases(docs, 3, least, likely_phrases(pairs)).where("phrase is not null")
 
     found = pairs.union(triples).select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
-    part = lambda first, size: F.array_join(F.slice("words", first, size), " ")
+    stretch = lambda first, size: F.array_join(F.slice("words", first, size), " ")
     cuts = found.select("*", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k")).select(
-        "lang", "phrase", "a", "k", part(1, F.col("k")).alias("left"), part(F.col("k") + 1, F.size("words") - F.col("k")).alias("right")
+        "lang", "phrase", "a", "k", stretch(1, F.col("k")).alias("left"), stretch(F.col("k") + 1, F.size("words") - F.col("k")).alias("right")
     )
     parts = single.union(pairs)
     score = F.expr("cast(1000000 * wide_a * wide_a div (wide_l * wide_r) as long)")
@@ -257,14 +259,18 @@ def mine_phrases(
     )
     longer = (
         found.where(F.size("words") == 3)
-        .select("lang", "a", F.explode(F.array(part(1, F.lit(2)), part(2, F.lit(2)))).alias("phrase"))
+        .select("lang", "a", F.explode(F.array(stretch(1, F.lit(2)), stretch(2, F.lit(2)))).alias("phrase"))
         .groupBy("lang", "phrase")
         .agg(F.max("a").alias("longer"))
     )
     kept = scored.join(longer, ["lang", "phrase"], "left").where(
         f"longer is null or cast(100 as decimal(20,0)) * longer < cast({covered_percent} as decimal(20,0)) * a"
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+    order = F.desc("cut.score"), F.desc("a"), F.col("phrase")
+    best = Window.partitionBy("lang").orderBy(*order)
+    # Each part of a language gives its best phrases, so no task ranks a whole language.
+    part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
+    kept = kept.withColumn("part_rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("part_rank") <= top)
     totals = words.where("phrase is null").select("lang", F.col("n"))
     return (
         kept.withColumn("rank", F.row_number().over(best).cast("long"))
