@@ -53,6 +53,9 @@ def test_large_labels_and_files_of_another_width(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
     status = {(r.file_name, r.line_no): (r.status, r.label) for r in parse_csv_lines(lines).collect()}
     assert status == {("a/train_1.csv", 1): ("not_number", None), ("a/train_1.csv", 2): ("ok", 3), ("a/test_1.csv", 1): ("width", None)}
-    assert ingest.files_of_other_width(lines, 12).isEmpty()
+    short = ("a/test_1.csv", 5)  # one line is all it has
+    assert [tuple(r) for r in ingest.files_of_other_width(lines, 12).collect()] == [short]
+    ragged = spark.createDataFrame([("a/test_1.csv", i, line(12)) for i in (2, 3)], lines.schema)
+    assert ingest.files_of_other_width(lines.union(ragged), 12).isEmpty()
     narrow = spark.createDataFrame([("a/train_2.csv", i, line(11)) for i in range(20)], lines.schema)
-    assert [tuple(r) for r in ingest.files_of_other_width(lines.union(narrow), 12).collect()] == [("a/train_2.csv", 10)]
+    assert [tuple(r) for r in ingest.files_of_other_width(lines.union(ragged).union(narrow), 12).collect()] == [("a/train_2.csv", 10)]
