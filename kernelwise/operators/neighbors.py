@@ -1,41 +1,33 @@
-"""Exact nearest-neighbour and radius joins without an all-pairs cross join.
-
-The index side is cut into Voronoi cells around a bounded set of pivot rows
-(Lu et al., "Efficient processing of k nearest neighbor joins using
-MapReduce", VLDB 2012).  For every query the triangle inequality gives
-
-* an upper bound theta on its k-th neighbour distance: walk the cells in
-  order of pivot distance until they hold k rows; every row of those cells
-  lies within d(q, p) + radius(p);
-* the cells that can hold a row within theta: d(q, p) - radius(p) <= theta,
-  and inside such a cell only rows whose own pivot distance lies in
-  [d(q, p) - theta, d(q, p) + theta].
-
-Cells are split into blocks of bounded size, so a cell holding a third of
-all rows is still many small tasks; a block that many queries target is
-matched in query chunks, each with its own copy of the block.  Each (block,
-chunk) group ranks its pairs with one matrix product in NumPy, recomputes
-the distances of the surviving candidates element by element (left-to-right
-sums, so ties and values are bit-stable), and emits at most k rows per
-query.  A final window keeps the global top k per query, ordered by
-(distance, neighbour id).
+"""Exact nearest-neighbour and radius joins that compare near rows only.
+
+The index side is cut into cells with bounding boxes on its principal axes
+(see ``boxes``).  Each query is first matched inside the cell it falls into; its k-th distance there bounds
+how far its neighbours can be, and only cells whose box is nearer are searched
+after that.  Both steps use the same bounds again on small boxes inside a block of rows.
+
+A cell with many rows is dealt over blocks of bounded size, and a block
+that many queries visit is copied for chunks of them, so no task grows with a crowded place.  Distances
+of the remaining candidates are computed element by element (left-to-right
+sums, so ties and values are bit-stable).  A final window keeps the k nearest of each
+query, ordered by (distance, neighbour id).
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark.accumulators import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from kernelwise.session import ship_package
+from kernelwise.operators.boxes import Cuts, gaps, principal_axes, reachable, search_block
+from kernelwise.session import cut_lineage, ship_package
 
-_REL = 1e-9
-_ABS = 1e-12
+#: Sampled rows that set the cuts, and cells at most; both are held by the driver.
+CUT_ROWS = 65_536
+MOST_CELLS = 4_096
 
 
 def _matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
@@ -71,15 +63,6 @@ def _normalise(x: np.ndarray) -> np.ndarray:
     return out
 
 
-def _pivot_distances(x: np.ndarray, pivots: np.ndarray, chunk: int = 256) -> np.ndarray:
-    """Distances from each row to every pivot, by differences (memory bounded by chunk)."""
-    out = np.empty((len(x), len(pivots)))
-    for s in range(0, len(x), chunk):
-        diff = x[s:s + chunk, None, :] - pivots[None, :, :]
-        out[s:s + chunk] = np.sqrt((diff * diff).sum(-1))
-    return out
-
-
 def _exact_distance(metric: str, q: np.ndarray, x: np.ndarray) -> np.ndarray:
     if metric == "cosine":
         na = np.sqrt(_left_dot(q, q))
@@ -90,234 +73,208 @@ def _exact_distance(metric: str, q: np.ndarray, x: np.ndarray) -> np.ndarray:
     return np.sqrt(_left_sq_dist(q, x))
 
 
-class _Index:
-    """Cell assignment of the index rows and per-cell statistics (driver holds P rows)."""
-
-    def __init__(self, rows: DataFrame, dim: int, metric: str, num_pivots: int | None,
-                 block_rows: int, seed: int):
-        self.dim = dim
-        self.metric = metric
-        n = rows.count()
-        self.n = n
-        p = num_pivots or int(min(512, max(1, round(math.sqrt(max(n, 1)) / 2))))
-        piv = (
-            rows.orderBy(F.xxhash64("nid", F.lit(seed)), "nid").limit(p).select("x").collect()
-        )
-        self.pivots = np.array([r["x"] for r in piv], dtype=float).reshape(-1, dim)
-        if metric == "cosine":
-            self.pivots = _normalise(self.pivots)
-        pivots = self.pivots
-        metric_ = metric
-
-        def assign(batches):
-            for b in batches:
-                x = _matrix(b.column("x"), dim)
-                if metric_ == "cosine":
-                    x = _normalise(x)
-                if len(x):
-                    dist = _pivot_distances(x, pivots)
-                    cell = dist.argmin(1)
-                    pd_ = dist[np.arange(len(x)), cell]
-                else:
-                    cell = np.zeros(0, dtype=int)
-                    pd_ = np.zeros(0)
-                yield pa.RecordBatch.from_arrays(
-                    [b.column("nid"), b.column("x"), pa.array(cell.astype(np.int32)), pa.array(pd_)],
-                    names=["nid", "x", "cell", "pdist"],
-                )
-
-        schema = T.StructType([
-            T.StructField("nid", T.LongType()), T.StructField("x", T.ArrayType(T.DoubleType())),
-            T.StructField("cell", T.IntegerType()), T.StructField("pdist", T.DoubleType()),
-        ])
-        assigned = rows.select("nid", "x").mapInArrow(assign, schema).persist(StorageLevel.MEMORY_AND_DISK)
-        stats = assigned.groupBy("cell").agg(F.count(F.lit(1)).alias("n"), F.max("pdist").alias("r")).collect()
-        npiv = len(self.pivots)
-        self.count = np.zeros(npiv, dtype=np.int64)
-        self.radius = np.zeros(npiv)
-        for r in stats:
-            self.count[r["cell"]] = r["n"]
-            self.radius[r["cell"]] = r["r"]
-        self.nsub = np.maximum(1, -(-self.count // block_rows)).astype(np.int64)
-        self.base = np.concatenate([[0], np.cumsum(self.nsub)[:-1]]).astype(np.int64)
-        base_arr = F.array(*[F.lit(int(v)) for v in self.base])
-        nsub_arr = F.array(*[F.lit(int(v)) for v in self.nsub])
-        cellp1 = F.col("cell") + F.lit(1)
-        self.blocks = assigned.withColumn(
-            "block",
-            F.element_at(base_arr, cellp1) + F.pmod(F.xxhash64("nid"), F.element_at(nsub_arr, cellp1)),
-        )
-        self._assigned = assigned
-
-    def release(self):
-        self._assigned.unpersist()
-
-    def candidates(self, queries: DataFrame, k: int | None, radius: float | None, exclude_self: bool) -> DataFrame:
-        """(qid, block, x, theta2, lo, hi) for every block a query must visit."""
-        pivots, count, rad = self.pivots, self.count, self.radius
-        nsub, base = self.nsub, self.base
-        dim, metric = self.dim, self.metric
-        need = None if k is None else k + (1 if exclude_self else 0)
-        total = int(count.sum())
-
-        def cand(batches):
-            for b in batches:
-                x = _matrix(b.column("x"), dim)
-                qid = b.column("qid").to_numpy(zero_copy_only=False)
-                if len(x) == 0:
-                    continue
-                xs = _normalise(x) if metric == "cosine" else x
-                dq = _pivot_distances(xs, pivots)
-                if need is not None:
-                    if total < need or need == 0:
-                        theta = np.full(len(x), np.inf)
-                    else:
-                        order = np.argsort(dq, axis=1, kind="stable")
-                        cum = np.cumsum(count[order], axis=1)
-                        upto = (cum < need).sum(axis=1)
-                        reach = np.take_along_axis(dq + rad[None, :], order, axis=1)
-                        reach = np.where(count[order] > 0, reach, -np.inf)
-                        mask = np.arange(len(pivots))[None, :] <= upto[:, None]
-                        theta = np.where(mask, reach, -np.inf).max(axis=1)
-                else:
-                    theta = np.full(len(x), float(radius))
-                theta = theta * (1 + _REL) + _ABS * (1 + np.abs(theta).clip(max=1e300))
-                ok = (dq - rad[None, :] <= theta[:, None]) & (count[None, :] > 0)
-                qi, ci = np.nonzero(ok)
-                reps = nsub[ci]
-                qi = np.repeat(qi, reps)
-                ci_rep = np.repeat(ci, reps)
-                offs = np.arange(reps.sum()) - np.repeat(np.cumsum(reps) - reps, reps)
-                block = base[ci_rep] + offs
-                dqc = dq[qi, ci_rep]
-                th = theta[qi]
-                lo = dqc - th
-                hi = dqc + th
-                th2 = np.where(np.isinf(th), np.inf, th * th)
-                flat = x[qi].reshape(-1)
-                offsets = pa.array(np.arange(0, len(qi) * dim + 1, dim, dtype=np.int32))
-                xs_arr = pa.ListArray.from_arrays(offsets, pa.array(flat))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(qid[qi]), pa.array(block.astype(np.int64)), xs_arr, pa.array(th2), pa.array(lo), pa.array(hi)],
-                    names=["qid", "block", "x", "theta2", "lo", "hi"],
-                )
-
-        schema = T.StructType([
-            T.StructField("qid", T.LongType()), T.StructField("block", T.LongType()),
-            T.StructField("x", T.ArrayType(T.DoubleType())), T.StructField("theta2", T.DoubleType()),
-            T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
-        ])
-        return queries.select("qid", "x").mapInArrow(cand, schema)
-
-
-def _block_matcher(dim: int, k: int | None, metric: str, exclude_self: bool, radius: float | None,
-                   query_chunk: int):
-    def match(left: pa.Table, right: pa.Table) -> pa.Table:
-        # left: index block rows (nid, x, pdist); right: query rows (qid, x, theta2, lo, hi)
-        empty = pa.table({"qid": pa.array([], pa.int64()), "nid": pa.array([], pa.int64()),
-                          "distance": pa.array([], pa.float64())})
-        if left.num_rows == 0 or right.num_rows == 0:
-            return empty
-        X = _matrix(left.column("x"), dim)
-        nid = left.column("nid").to_numpy()
-        pdist = left.column("pdist").to_numpy()
-        Xs = _normalise(X) if metric == "cosine" else X
-        xn = (Xs * Xs).sum(1)
-        Q_all = _matrix(right.column("x"), dim)
-        qid_all = right.column("qid").to_numpy()
-        th2_all = right.column("theta2").to_numpy()
-        lo_all = right.column("lo").to_numpy()
-        hi_all = right.column("hi").to_numpy()
-        outs_q, outs_n, outs_d = [], [], []
-        for s in range(0, len(Q_all), query_chunk):
-            Q = Q_all[s:s + query_chunk]
-            qid = qid_all[s:s + query_chunk]
-            th2 = th2_all[s:s + query_chunk]
-            Qs = _normalise(Q) if metric == "cosine" else Q
-            qn = (Qs * Qs).sum(1)
-            d2 = qn[:, None] + xn[None, :] - 2.0 * (Qs @ Xs.T)
-            tol = _REL * (qn[:, None] + xn[None, :]) + _ABS
-            ring = (pdist[None, :] >= lo_all[s:s + query_chunk, None] - 1e-9 * (1 + np.abs(lo_all[s:s + query_chunk, None]))) & (
-                pdist[None, :] <= hi_all[s:s + query_chunk, None] + 1e-9 * (1 + np.abs(hi_all[s:s + query_chunk, None])))
-            keep = ring & (d2 <= th2[:, None] + tol)
-            if exclude_self:
-                keep &= qid[:, None] != nid[None, :]
-            if k is not None:
-                masked = np.where(keep, d2, np.inf)
-                kk = min(k, masked.shape[1])
-                kth = np.partition(masked, kk - 1, axis=1)[:, kk - 1]
-                keep &= masked <= (kth + np.where(np.isinf(kth), 0, 2.0 * tol.max(axis=1)))[:, None]
-            qi, xi = np.nonzero(keep)
-            if len(qi) == 0:
-                continue
-            dist = _exact_distance(metric, Q[qi], X[xi])
-            if radius is not None and metric != "cosine":
-                sel = dist <= radius
-                qi, xi, dist = qi[sel], xi[sel], dist[sel]
-            outs_q.append(qid[qi])
-            outs_n.append(nid[xi])
-            outs_d.append(dist)
-        if not outs_q:
-            return empty
-        q = np.concatenate(outs_q)
-        n = np.concatenate(outs_n)
-        d = np.concatenate(outs_d)
-        if k is not None:
-            order = np.lexsort((n, d, q))
-            q, n, d = q[order], n[order], d[order]
-            starts = np.r_[0, np.nonzero(np.diff(q))[0] + 1]
-            pos = np.arange(len(q)) - np.repeat(starts, np.diff(np.r_[starts, len(q)]))
-            sel = pos < k
-            q, n, d = q[sel], n[sel], d[sel]
-        return pa.table({"qid": pa.array(q, pa.int64()), "nid": pa.array(n, pa.int64()),
-                         "distance": pa.array(d, pa.float64())})
-    return match
-
-
-def _pairs(queries: DataFrame, index: DataFrame, dim: int, *, k: int | None, radius: float | None,
-           metric: str, exclude_self: bool, num_pivots: int | None, block_rows: int,
-           query_block_rows: int, seed: int) -> DataFrame:
-    ship_package(queries.sparkSession)
-    idx = _Index(index, dim, metric, num_pivots, block_rows, seed)
-    if idx.n == 0:
-        spark = queries.sparkSession
-        return spark.createDataFrame([], "qid long, nid long, distance double")
-    cands = idx.candidates(queries, k, radius, exclude_self)
-    cands = cands.persist(StorageLevel.MEMORY_AND_DISK)
-    load = cands.groupBy("block").agg(F.count(F.lit(1)).alias("nq"))
-    load = load.withColumn("chunks", F.greatest(F.lit(1), F.ceil(F.col("nq") / F.lit(query_block_rows))).cast("int"))
-    qside = cands.join(load.select("block", "chunks"), "block").withColumn(
-        "chunk", F.pmod(F.xxhash64("qid"), F.col("chunks")).cast("int")
-    ).select("block", "chunk", "qid", "x", "theta2", "lo", "hi")
-    iside = idx.blocks.join(load.select("block", "chunks"), "block").withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    ).select("block", "chunk", "nid", "x", "pdist")
-    schema = T.StructType([
-        T.StructField("qid", T.LongType()), T.StructField("nid", T.LongType()),
-        T.StructField("distance", T.DoubleType()),
+@dataclass(frozen=True)
+class _Cells:
+    """Boxes of the cells that index rows are cut into, and how many rows each holds."""
+
+    dim: int
+    metric: str
+    block_rows: int
+    axes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    count: np.ndarray
+
+    def gaps(self, unit: np.ndarray) -> np.ndarray:
+        """Squared distance from each query to each cell; infinite for empty cells."""
+        return gaps(unit @ self.axes, self.low, self.high)
+
+    def plan(self, visits: DataFrame, query_rows: int, every_block: bool) -> DataFrame:
+        """cell, blocks, chunks: how the rows of each visited cell and its queries are dealt over tasks."""
+        table = []
+        for cell, asked in visits.groupBy("cell").count().collect():  # at most MOST_CELLS rows
+            blocks = int(max(1, -(-self.count[cell] // self.block_rows)))
+            table.append((cell, blocks, int(-(-asked // (query_rows * (1 if every_block else blocks))))))
+        return F.broadcast(visits.sparkSession.createDataFrame(table, "cell int, blocks int, chunks int"))
+
+
+def _unit(x: np.ndarray, metric: str) -> np.ndarray:
+    return _normalise(x) if metric == "cosine" else x
+
+
+def _cut_cells(rows: DataFrame, dim: int, metric: str, block_rows: int, seed: int) -> tuple[_Cells, DataFrame]:
+    """The cells of the rows (nid, x), and the rows with their cell."""
+    total = rows.count()
+    share = int(min(1.0, CUT_ROWS / max(total, 1)) * (1 << 30))
+    sample = rows.where(F.pmod(F.xxhash64("nid", F.lit(seed)), F.lit(1 << 30)) < share).select("x").toArrow()
+    points = _unit(_matrix(sample.column("x"), dim), metric)
+    axes = principal_axes(points)
+    cuts = Cuts(points @ axes, max(1, -(-len(points) // min(MOST_CELLS, max(1, total // block_rows)))))
+
+    def assign(batches):
+        for batch in batches:
+            cell = cuts.place(_unit(_matrix(batch.column("x"), dim), metric) @ axes).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], names=["nid", "x", "cell"])
+
+    def spans(batches):
+        low = np.full((cuts.cells, axes.shape[1]), np.inf)
+        high, count = -low, np.zeros(cuts.cells, np.int64)
+        for batch in batches:
+            cell, placed = batch.column("cell").to_numpy(), _unit(_matrix(batch.column("x"), dim), metric) @ axes
+            np.minimum.at(low, cell, placed)
+            np.maximum.at(high, cell, placed)
+            count += np.bincount(cell, minlength=len(count))
+        cell, axis = np.nonzero((count > 0)[:, None] & np.ones(axes.shape[1], bool))
+        columns = [cell.astype(np.int32), axis.astype(np.int32), low[cell, axis], high[cell, axis], count[cell]]
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["cell", "axis", "low", "high", "n"])
+
+    # Written once, so that a repeated task cannot move a row to another cell.
+    placed = cut_lineage(rows.select("nid", "x").mapInArrow(assign, "nid long, x array<double>, cell int"))
+    found = (
+        placed.select("cell", "x")
+        .mapInArrow(spans, "cell int, axis int, low double, high double, n long")
+        .groupBy("cell", "axis")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("n").alias("n"))
+        .toArrow()
+    )
+    at = found["cell"].to_numpy(), found["axis"].to_numpy()
+    low = np.full((cuts.cells, axes.shape[1]), np.inf)
+    high, count = -low, np.zeros(cuts.cells, np.int64)
+    low[at], high[at], count[at[0]] = found["low"].to_numpy(), found["high"].to_numpy(), found["n"].to_numpy()
+    return _Cells(dim, metric, block_rows, axes, low, high, count), placed
+
+
+def _lists(owner: np.ndarray, values: np.ndarray, owners: int) -> pa.ListArray:
+    """The values of each owner as a list; ``owner`` is in ascending order."""
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=owners))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def _matched(cells: _Cells, rows: pa.Table, asked: pa.Table, within: np.ndarray, k: int | None,
+             exclude_self: bool, compared: Accumulator | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(query position, neighbour id, distance) within one block, nearest first for each query."""
+    if not len(rows) or not len(asked):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    x, q = _matrix(rows.column("x"), cells.dim), _matrix(asked.column("x"), cells.dim)
+    ids = rows.column("nid").to_numpy()
+    query, row, pairs = search_block(
+        ids, _unit(x, cells.metric), asked.column("qid").to_numpy(), _unit(q, cells.metric), within, cells.axes, k, exclude_self
+    )
+    if compared is not None:
+        compared.add(pairs)
+    distance = np.concatenate([
+        np.zeros(0), *(_exact_distance(cells.metric, q[query[s:s + 65_536]], x[row[s:s + 65_536]]) for s in range(0, len(query), 65_536))
     ])
-    matched = iside.groupBy("block", "chunk").cogroup(qside.groupBy("block", "chunk")).applyInArrow(
-        _block_matcher(dim, k, metric, exclude_self, radius, 1024), schema
+    order = np.lexsort((ids[row], distance, query))
+    query, row, distance = query[order], row[order], distance[order]
+    if k is not None:
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        query, row, distance = query[place < k], row[place < k], distance[place < k]
+    return query, ids[row], distance
+
+
+def _search(placed: DataFrame, queries: DataFrame, extra: str, plan: DataFrame, match, schema: str) -> DataFrame:
+    """Bring each block's rows together with the queries (qid, x, cell, block, ...) that visit it."""
+    rows = placed.join(plan, "cell").select(
+        "cell", F.pmod(F.xxhash64("nid"), "blocks").cast("int").alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk"), "nid", "x",
+    )
+    keys = ["cell", "block", "chunk"]
+    asked = queries.withColumn("chunk", F.pmod(F.xxhash64("qid", F.lit(1)), "chunks").cast("int")).select(*keys, "qid", "x", extra)
+    return rows.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(match, schema)
+
+
+def _pairs(queries: DataFrame, index: DataFrame, dim: int, *, k: int | None, radius: float | None, metric: str,
+           exclude_self: bool, block_rows: int, query_block_rows: int, seed: int,
+           compared: Accumulator | None = None) -> DataFrame:
+    """qid, nid, distance: all pairs within ``radius``, or the k nearest of each query and a few more."""
+    spark = queries.sparkSession
+    ship_package(spark)
+    pair = "qid long, nid long, distance double"
+    cells, placed = _cut_cells(index, dim, metric, max(block_rows, 2 * (k or 0) + 2), seed)
+    if not cells.count.sum() or k == 0:
+        return spark.createDataFrame([], pair)
+    own_block = F.pmod(F.xxhash64("qid"), "blocks").cast("int")
+    visited = "qid long, x array<double>, home int, within double, cells array<int>"
+
+    def to_visit(x: np.ndarray, within: np.ndarray) -> pa.ListArray:
+        unit = _unit(x, cells.metric)
+        query, cell = np.nonzero(reachable(cells.gaps(unit), within, (unit * unit).sum(1)) & (cells.count > 0))
+        return _lists(query, cell.astype(np.int32), len(x))
+
+    if k is None:
+        def around(batches):
+            for batch in batches:
+                within = np.full(len(batch), float(radius) ** 2)
+                columns = [*batch.columns, pa.array(np.full(len(batch), -1, np.int32)), pa.array(within),
+                           to_visit(_matrix(batch.column("x"), dim), within)]
+                yield pa.RecordBatch.from_arrays(columns, names=["qid", "x", "home", "within", "cells"])
+
+        first = cut_lineage(queries.select("qid", "x").mapInArrow(around, visited))
+    else:
+        def at_home(batches):
+            for batch in batches:
+                gap = cells.gaps(_unit(_matrix(batch.column("x"), dim), metric))
+                home = pa.array(gap.argmin(1).astype(np.int32))
+                yield pa.RecordBatch.from_arrays([*batch.columns, home], names=["qid", "x", "cell"])
+
+        def nearest_at_home(rows: pa.Table, asked: pa.Table) -> pa.Table:
+            query, near, distance = _matched(cells, rows, asked, np.full(len(asked), np.inf), k, exclude_self, compared)
+            within = np.full(len(asked), np.inf)
+            last = np.flatnonzero(np.diff(query, append=-1))
+            full = last[np.bincount(query, minlength=len(asked))[query[last]] == k]
+            # Unit vectors at cosine distance d are the square root of 2d apart.
+            within[query[full]] = 2 * distance[full] if metric == "cosine" else distance[full] ** 2
+            return pa.table({
+                "qid": asked.column("qid"), "x": asked.column("x"), "home": asked.column("home"), "within": within,
+                "cells": to_visit(_matrix(asked.column("x"), dim), within),
+                "nid": _lists(query, near, len(asked)), "distance": _lists(query, distance, len(asked)),
+            })
+
+        homes = cut_lineage(queries.select("qid", "x").mapInArrow(at_home, "qid long, x array<double>, cell int"))
+        plan = cells.plan(homes, query_block_rows, every_block=False)
+        asked = homes.join(plan, "cell").withColumn("block", own_block).withColumn("home", F.col("cell"))
+        first = cut_lineage(_search(
+            placed, asked, "home", plan, nearest_at_home, visited + ", nid array<long>, distance array<double>"
+        ))
+
+    def nearest_elsewhere(rows: pa.Table, asked: pa.Table) -> pa.Table:
+        query, near, distance = _matched(cells, rows, asked, asked.column("within").to_numpy(), k, exclude_self, compared)
+        if k is None:
+            inside = distance <= radius
+            query, near, distance = query[inside], near[inside], distance[inside]
+        return pa.table({"qid": asked.column("qid").to_numpy()[query], "nid": near, "distance": distance})
+
+    visits = first.select("qid", "x", "home", "within", F.explode("cells").alias("cell"))
+    plan = cells.plan(visits, query_block_rows, every_block=True)
+    asked = (
+        visits.join(plan, "cell")
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .where((F.col("cell") != F.col("home")) | (F.col("block") != own_block))
     )
-    return matched
+    found = _search(placed, asked, "within", plan, nearest_elsewhere, pair)
+    if k is None:
+        return found
+    return found.union(first.select("qid", F.inline(F.arrays_zip("nid", "distance"))))
 
 
 def knn_join(queries: DataFrame, index: DataFrame, k: int, dim: int, *, query_id: str = "row_id",
              index_id: str = "row_id", features: str = "features", metric: str = "euclidean",
-             exclude_self: bool = False, num_pivots: int | None = None, block_rows: int = 2048,
-             query_block_rows: int = 4096, seed: int = 17) -> DataFrame:
+             exclude_self: bool = False, block_rows: int = 1024, query_block_rows: int = 4096,
+             seed: int = 17, compared: Accumulator | None = None) -> DataFrame:
     """query_id, neighbor_id, rank, distance: the exact k nearest index rows of each query.
 
     Equal distances are ordered by the smaller neighbour id; with
     ``exclude_self`` a row never lists its own id.  Under ``metric='cosine'``
     the distance is 1 - a.b/(|a||b|), and 1 when either vector has length 0.
+    ``compared``, an accumulator of the Spark context, counts the pairs whose distance was computed.
     """
     q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(features).cast("array<double>").alias("x"))
     i = index.select(F.col(index_id).cast("long").alias("nid"), F.col(features).cast("array<double>").alias("x"))
     if metric == "cosine":
-        return _cosine_knn(q, i, k, dim, exclude_self, num_pivots, block_rows, query_block_rows, seed)
+        return _cosine_knn(q, i, k, dim, exclude_self, block_rows, query_block_rows, seed, compared)
     pairs = _pairs(q, i, dim, k=k, radius=None, metric=metric, exclude_self=exclude_self,
-                   num_pivots=num_pivots, block_rows=block_rows, query_block_rows=query_block_rows, seed=seed)
+                   block_rows=block_rows, query_block_rows=query_block_rows, seed=seed, compared=compared)
     return _rank(pairs, k)
 
 
@@ -333,7 +290,7 @@ def _zero(x) -> F.Column:
     return F.forall(x, lambda v: v == F.lit(0.0))
 
 
-def _cosine_knn(q, i, k, dim, exclude_self, num_pivots, block_rows, query_block_rows, seed):
+def _cosine_knn(q, i, k, dim, exclude_self, block_rows, query_block_rows, seed, compared):
     """Cosine search: non-zero vectors go through the index on unit vectors;
     zero-length vectors are at distance 1 from everything, so they only ever
     contribute the k smallest ids (a bounded list)."""
@@ -342,7 +299,7 @@ def _cosine_knn(q, i, k, dim, exclude_self, num_pivots, block_rows, query_block_
     zero_q = q.where(_zero("x"))
     nz_q = q.where(~_zero("x"))
     pairs = _pairs(nz_q, nz_i, dim, k=k, radius=None, metric="cosine", exclude_self=exclude_self,
-                   num_pivots=num_pivots, block_rows=block_rows, query_block_rows=query_block_rows, seed=seed)
+                   block_rows=block_rows, query_block_rows=query_block_rows, seed=seed, compared=compared)
     extra_ids = [r[0] for r in zero_i.select("nid").orderBy("nid").limit(k + 1).collect()]
     parts = [pairs]
     if extra_ids:
@@ -366,13 +323,13 @@ def _cosine_knn(q, i, k, dim, exclude_self, num_pivots, block_rows, query_block_
 
 def radius_join(queries: DataFrame, index: DataFrame, radius: float, dim: int, *, query_id: str = "row_id",
                 index_id: str = "row_id", features: str = "features", exclude_self: bool = False,
-                num_pivots: int | None = None, block_rows: int = 2048, query_block_rows: int = 4096,
-                seed: int = 17) -> DataFrame:
+                block_rows: int = 1024, query_block_rows: int = 4096, seed: int = 17,
+                compared: Accumulator | None = None) -> DataFrame:
     """query_id, neighbor_id, distance for every index row within ``radius`` (Euclidean, inclusive)."""
     q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(features).cast("array<double>").alias("x"))
     i = index.select(F.col(index_id).cast("long").alias("nid"), F.col(features).cast("array<double>").alias("x"))
     pairs = _pairs(q, i, dim, k=None, radius=float(radius), metric="euclidean", exclude_self=exclude_self,
-                   num_pivots=num_pivots, block_rows=block_rows, query_block_rows=query_block_rows, seed=seed)
+                   block_rows=block_rows, query_block_rows=query_block_rows, seed=seed, compared=compared)
     return pairs.select(F.col("qid").alias("query_id"), F.col("nid").alias("neighbor_id"), "distance")
 
 

@@ -68,7 +68,7 @@ def test_knn_join_equals_brute_force_with_hot_cell(spark, metric):
     qid = np.arange(60)
     idx = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(xid, x)], "row_id long, features array<double>")
     qry = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(qid, q)], "row_id long, features array<double>")
-    got = NB.knn_join(qry, idx, k, dim, metric=metric, num_pivots=6, block_rows=32, query_block_rows=16).toPandas()
+    got = NB.knn_join(qry, idx, k, dim, metric=metric, block_rows=32, query_block_rows=16).toPandas()
     want = _brute_knn(q, x, qid, xid, k, metric)
     got = got.sort_values(["query_id", "rank"]).reset_index(drop=True)
     assert len(got) == len(want) == 60 * k
@@ -87,13 +87,13 @@ def test_knn_self_join_excludes_self_and_radius_join_is_complete(spark):
     x = _points(rng, 300, dim)
     ids = np.arange(300)
     df = spark.createDataFrame([(int(i), v.tolist()) for i, v in zip(ids, x)], "row_id long, features array<double>")
-    nb = NB.knn_join(df, df, 4, dim, exclude_self=True, num_pivots=5, block_rows=16).toPandas()
+    nb = NB.knn_join(df, df, 4, dim, exclude_self=True, block_rows=16).toPandas()
     assert (nb["query_id"] != nb["neighbor_id"]).all()
     assert nb.groupby("query_id").size().eq(4).all()
     want = _brute_knn(x, x, ids, ids, 4, exclude_self=True)
     assert np.allclose(nb.sort_values(["query_id", "rank"])["distance"].to_numpy(), want["distance"].to_numpy())
     r = 0.8
-    got = NB.radius_join(df, df, r, dim, num_pivots=5, block_rows=16).toPandas()
+    got = NB.radius_join(df, df, r, dim, block_rows=16).toPandas()
     d = np.sqrt(((x[:, None, :] - x[None, :, :]) ** 2).sum(axis=2))
     assert len(got) == int((d <= r).sum())
 
