@@ -1,14 +1,16 @@
 """Exact top-k inner-product search over integer vectors by MaxScore.
 
-A vector's components are the impacts of its terms.  In each shard a query's terms have
-upper bounds; those with the smallest bounds that together stay below the
-k-th best score so far are non-essential: a row that has nothing to add in the other
-(essential) terms cannot be among the best.  A dense product scores all rows by their
-essential terms; the others are added only for rows that can still compete.
+A vector's components are the impacts of its terms.  Each shard keeps a posting list a term: the rows
+in which it isn't zero, and its impacts there.  A query's terms have upper bounds; those with
+the smallest bounds that together stay below the k-th best score known are non-essential: a
+row that is in no other (essential) list cannot be among the best.  The essential lists are
+traversed; the other terms are looked up one by one for rows that can still compete.
 """
 
 from __future__ import annotations
 
+import functools
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 
@@ -26,6 +28,40 @@ def exact_products(rows: np.ndarray, asked: np.ndarray) -> np.ndarray:
     return np.clip(whole(rows) @ whole(asked).T, -LARGEST_LONG, LARGEST_LONG).astype(np.int64)
 
 
+def postings(own: np.ndarray) -> list[tuple[np.ndarray | slice, np.ndarray]]:
+    """Rows and impacts of each term; a term that every row has names them by a slice."""
+    lists = []
+    for impacts in own.T:
+        rows = np.flatnonzero(impacts)
+        lists.append((slice(None), impacts.copy()) if len(rows) == len(impacts) else (rows, impacts[rows]))
+    return lists
+
+
+def competing_rows(
+    lists: list[tuple[np.ndarray | slice, np.ndarray]], own: np.ndarray, weight: np.ndarray, bounds: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """All rows that score ``threshold`` or more, their scores, and how many impacts were read.
+
+    ``bounds`` holds the most that each term can add to any row, zero at least.
+    """
+    order = np.argsort(bounds, kind="stable")
+    together = np.concatenate([[0], np.cumsum(bounds[order])])
+    weak = int(np.searchsorted(together[1:], threshold))  # so many terms stay below the threshold together
+    scores, read = np.zeros(len(own), own.dtype), 0
+    for term in order[weak:]:
+        rows, impacts = lists[term]
+        scores[rows] += weight[term] * impacts
+        read += len(impacts)
+    near = np.flatnonzero(scores + together[weak] >= threshold)
+    scores = scores[near]
+    for place in range(weak - 1, -1, -1):
+        scores = scores + weight[order[place]] * own[near, order[place]]
+        read += len(near)
+        able = scores + together[place] >= threshold
+        near, scores = near[able], scores[able]
+    return near, scores, read
+
+
 def search_shard(ids: np.ndarray, own: np.ndarray, k: int) -> Search:
     """A search for the k highest inner products with the rows ``own``, a query's own row left out."""
     lowest, highest = own.min(0), own.max(0)
@@ -34,6 +70,7 @@ def search_shard(ids: np.ndarray, own: np.ndarray, k: int) -> Search:
     by_term = np.argsort(own, axis=0, kind="stable")
     first, last = by_term[:ends].copy(), by_term[-ends:].copy()
     largest = float(np.abs(own).max())
+    lists_of = functools.cache(lambda kind: postings(own.astype(kind, copy=False)))
 
     def search(asked_ids: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         reach = largest * float(np.abs(asked).max()) * own.shape[1]
@@ -57,17 +94,11 @@ def search_shard(ids: np.ndarray, own: np.ndarray, k: int) -> Search:
             seeds = seeds[ids[seeds] != asked_ids[q]]
             if len(seeds) >= k:
                 thresholds[q] = np.partition(rows[seeds] @ weight, len(seeds) - k)[len(seeds) - k]
-        weakest_first = np.take_along_axis(bounds, order, 1)
-        weak = np.zeros(bounds.shape, bool)
-        np.put_along_axis(weak, order, np.cumsum(weakest_first, 1) < thresholds[:, None], 1)
-        essential = rows @ np.where(weak, 0, weights).T
-        open_bounds = np.where(weak, bounds, 0).sum(1)
         queries, found, scores = [], [], []
         for q, weight in enumerate(weights):
-            near = np.flatnonzero(essential[:, q] + open_bounds[q] >= thresholds[q])
-            near = near[ids[near] != asked_ids[q]]
-            others = np.flatnonzero(weak[q])
-            score = essential[near, q] + rows[np.ix_(near, others)] @ weight[others]
+            near, score, _ = competing_rows(lists_of(kind), rows, weight, bounds[q], thresholds[q])
+            others = ids[near] != asked_ids[q]
+            near, score = near[others], score[others]
             best = top_rows(ids[near], score, k)
             queries.append(np.full(len(best), q))
             found.append(near[best])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from kernelwise.llm.cross_polytope import hadamard, nearest_by_cosine, rotate
-from kernelwise.llm.maxscore import search_shard, top_inner_products
+from kernelwise.llm.maxscore import competing_rows, postings, search_shard, top_inner_products
 from kernelwise.llm.queries import embedding_search
 
 
@@ -88,3 +88,18 @@ def test_inner_products_of_large_components(spark, tmp_path):
             scores = [(-max(-(2**63 - 1), min(2**63 - 1, sum(a * b for a, b in zip(whole[query], v)))), i) for i, v in enumerate(whole) if i != query]
             got = embedding_search(spark, folder).where(F.col("query_id") == query).orderBy("rank").collect()
             assert [(-r.score, r.vec_id) for r in got] == sorted(scores)[:10]
+
+
+def test_lists_of_weak_terms_are_skipped():
+    rng = np.random.default_rng(6)
+    own = rng.integers(1, 100, (2000, 12)) * (rng.random((2000, 12)) < 0.3)
+    own[:, 0] = rng.integers(1, 100, 2000)  # one term that all rows have
+    lists = postings(own)
+    for weight in (np.array([1, 1, 2, 2, 3, 3, 50, 60, 70, 1, 1, 1]), np.array([1, -40, 0, 3, 0, 50, 2, -1, 1, 60, 0, 2])):
+        exact = own @ weight
+        bounds = np.maximum(np.maximum(weight * own.max(0), weight * own.min(0)), 0)
+        threshold = np.sort(exact)[-10]
+        near, scores, read = competing_rows(lists, own, weight, bounds, threshold)
+        assert near.tolist() == np.flatnonzero(exact >= threshold).tolist() and scores.tolist() == exact[near].tolist()
+        assert read < 0.5 * np.count_nonzero(own)
+        assert len(competing_rows(lists, own, weight, bounds, -np.inf)[0]) == len(own)
