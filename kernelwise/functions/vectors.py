@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,3 +106,12 @@ def linear_map(a, matrix, offset=None, out_offset=None) -> Column:
             e = e + F.lit(float(out_offset[j]))
         outs.append(e)
     return F.array(*outs)
+
+
+def arrow_matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
+    """The vectors of an Arrow column as rows of a matrix."""
+    if isinstance(col, pa.ChunkedArray):
+        col = col.combine_chunks()
+    if len(col) == 0:
+        return np.zeros((0, dim))
+    return col.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dim)

@@ -22,6 +22,7 @@ from pyspark.accumulators import Accumulator
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kernelwise.functions.vectors import arrow_matrix
 from kernelwise.operators.boxes import Cuts, gaps, principal_axes, reachable, search_block
 from kernelwise.session import cut_lineage, ship_package
 
@@ -30,14 +31,6 @@ CUT_ROWS = 65_536
 MOST_CELLS = 4_096
 
 
-def _matrix(col: pa.ChunkedArray | pa.Array, dim: int) -> np.ndarray:
-    if isinstance(col, pa.ChunkedArray):
-        col = col.combine_chunks()
-    if len(col) == 0:
-        return np.zeros((0, dim))
-    return col.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, dim)
-
-
 def _left_sq_dist(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Row-wise sum of squared differences, added left to right."""
     diff = a[:, 0] - b[:, 0]
@@ -107,20 +100,20 @@ def _cut_cells(rows: DataFrame, dim: int, metric: str, block_rows: int, seed: in
     total = rows.count()
     share = int(min(1.0, CUT_ROWS / max(total, 1)) * (1 << 30))
     sample = rows.where(F.pmod(F.xxhash64("nid", F.lit(seed)), F.lit(1 << 30)) < share).select("x").toArrow()
-    points = _unit(_matrix(sample.column("x"), dim), metric)
+    points = _unit(arrow_matrix(sample.column("x"), dim), metric)
     axes = principal_axes(points)
     cuts = Cuts(points @ axes, max(1, -(-len(points) // min(MOST_CELLS, max(1, total // block_rows)))))
 
     def assign(batches):
         for batch in batches:
-            cell = cuts.place(_unit(_matrix(batch.column("x"), dim), metric) @ axes).astype(np.int32)
+            cell = cuts.place(_unit(arrow_matrix(batch.column("x"), dim), metric) @ axes).astype(np.int32)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell)], names=["nid", "x", "cell"])
 
     def spans(batches):
         low = np.full((cuts.cells, axes.shape[1]), np.inf)
         high, count = -low, np.zeros(cuts.cells, np.int64)
         for batch in batches:
-            cell, placed = batch.column("cell").to_numpy(), _unit(_matrix(batch.column("x"), dim), metric) @ axes
+            cell, placed = batch.column("cell").to_numpy(), _unit(arrow_matrix(batch.column("x"), dim), metric) @ axes
             np.minimum.at(low, cell, placed)
             np.maximum.at(high, cell, placed)
             count += np.bincount(cell, minlength=len(count))
@@ -155,7 +148,7 @@ def _matched(cells: _Cells, rows: pa.Table, asked: pa.Table, within: np.ndarray,
     """(query position, neighbour id, distance) within one block, nearest first for each query."""
     if not len(rows) or not len(asked):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    x, q = _matrix(rows.column("x"), cells.dim), _matrix(asked.column("x"), cells.dim)
+    x, q = arrow_matrix(rows.column("x"), cells.dim), arrow_matrix(asked.column("x"), cells.dim)
     ids = rows.column("nid").to_numpy()
     query, row, pairs = search_block(
         ids, _unit(x, cells.metric), asked.column("qid").to_numpy(), _unit(q, cells.metric), within, cells.axes, k, exclude_self
@@ -207,14 +200,14 @@ def _pairs(queries: DataFrame, index: DataFrame, dim: int, *, k: int | None, rad
             for batch in batches:
                 within = np.full(len(batch), float(radius) ** 2)
                 columns = [*batch.columns, pa.array(np.full(len(batch), -1, np.int32)), pa.array(within),
-                           to_visit(_matrix(batch.column("x"), dim), within)]
+                           to_visit(arrow_matrix(batch.column("x"), dim), within)]
                 yield pa.RecordBatch.from_arrays(columns, names=["qid", "x", "home", "within", "cells"])
 
         first = cut_lineage(queries.select("qid", "x").mapInArrow(around, visited))
     else:
         def at_home(batches):
             for batch in batches:
-                gap = cells.gaps(_unit(_matrix(batch.column("x"), dim), metric))
+                gap = cells.gaps(_unit(arrow_matrix(batch.column("x"), dim), metric))
                 home = pa.array(gap.argmin(1).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([*batch.columns, home], names=["qid", "x", "cell"])
 
@@ -227,7 +220,7 @@ def _pairs(queries: DataFrame, index: DataFrame, dim: int, *, k: int | None, rad
             within[query[full]] = 2 * distance[full] if metric == "cosine" else distance[full] ** 2
             return pa.table({
                 "qid": asked.column("qid"), "x": asked.column("x"), "home": asked.column("home"), "within": within,
-                "cells": to_visit(_matrix(asked.column("x"), dim), within),
+                "cells": to_visit(arrow_matrix(asked.column("x"), dim), within),
                 "nid": _lists(query, near, len(asked)), "distance": _lists(query, distance, len(asked)),
             })
 
