@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kernelwise.llm.tables import prepare_workers, written
+from kernelwise.llm.tables import broadcast_if_small, prepare_workers, written
 from kernelwise.llm.tokens import text_chunks
 
 LONGEST = 3
@@ -270,7 +270,13 @@ def mine_phrases(
     best = Window.partitionBy("lang").orderBy(*order)
     # Each part of a language gives its best phrases, so no task ranks a whole language.
     part = F.pmod(F.xxhash64("phrase"), F.lit(RANK_PARTS))
-    kept = kept.withColumn("part_rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("part_rank") <= top)
+    ranked = kept.withColumn("part_rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order)))
+    kept = written(ranked.where(F.col("part_rank") <= top))
+    # If every part has a phrase at its share of the top ranks, whatever comes after the last of these isn't in the top.
+    place = F.struct(-F.col("cut.score"), -F.col("a"), F.col("phrase"))
+    last = kept.where(F.col("part_rank") == -(-top // RANK_PARTS)).groupBy("lang").agg(F.count("*").alias("full"), F.max(place).alias("last"))
+    last = last.where(F.col("full") == RANK_PARTS).select("lang", "last")
+    kept = kept.join(broadcast_if_small(last, 256), "lang", "left").where(F.col("last").isNull() | (place <= F.col("last")))
     totals = words.where("phrase is null").select("lang", F.col("n"))
     return (
         kept.withColumn("rank", F.row_number().over(best).cast("long"))
