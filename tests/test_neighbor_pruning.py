@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kernelwise.operators.boxes import Cuts, gaps, principal_axes
+from kernelwise.operators import neighbors
+from kernelwise.operators.boxes import Cuts, gaps, principal_axes, search_block
 from kernelwise.operators.neighbors import knn_join, radius_join
 from kernelwise.sources.tables import FEATURE_DIM, test_rows as unlabelled_rows, training_rows
 
@@ -50,3 +51,49 @@ def test_copies_few_rows_and_large_k(spark):
     assert knn_join(few.limit(0), table, 20, 2).count() == 0
     # each row itself, 4 neighbouring pairs both ways, and row 304 beside row 305
     assert radius_join(few, table, 1.0, 2, block_rows=16).count() == 5 + 4 * 2 + 1
+
+
+def test_block_search_equals_all_pairs():
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(3000, 6)) * [90, 40, 9, 3, 1, 0.1]
+    rows[500:900] = rows[500]
+    ids, asked = rng.permutation(3000), np.concatenate([rows[:1200], rng.normal(size=(300, 6)) * 50])
+    names = np.concatenate([ids[:1200], np.arange(-300, 0)])
+    squared = ((asked[:, None] - rows) ** 2).sum(-1)
+    squared[names[:, None] == ids] = np.inf
+    kth = np.partition(squared, 6, 1)[:, 6]
+    for within in (np.full(1500, np.inf), kth * 1.5):
+        query, row, _ = search_block(ids, rows, names, asked, within, principal_axes(rows), 7, True)
+        found = np.zeros(squared.shape, bool)
+        found[query, row] = True
+        assert found.sum() == len(query) and found[squared <= kth[:, None]].all()
+    query, row, _ = search_block(ids, rows, names, asked, np.full(1500, 25.0), principal_axes(rows), None, True)
+    assert len(query) == (squared <= 25).sum() and (squared[query, row] <= 25 + 1e-6).all()
+
+
+def test_equal_rows_beyond_the_nearest_ids_are_left_out():
+    x = np.array([[0.0, 1.0]] * 50 + [[-0.0, 1.0]] * 50 + [[2.0, 3.0]] * 3 + [[4.0, 5.0]] * 4)
+    ids = np.concatenate([np.arange(100)[::-1], [7, 7, 9, 1, 1, 2, 3]])
+    kept = neighbors._first_copies(ids, x, 2)
+    assert sorted(ids[kept[kept < 100]]) == [0, 1]
+    assert kept[kept >= 100].tolist() == [100, 101, 102, 103, 104, 105]  # rows that share an id count once
+
+
+def test_a_query_travels_to_few_blocks(spark):
+    """What is sent to the tasks stays a small multiple of the queries, however many cells lie around them."""
+    rng = np.random.default_rng(3)
+    points = (rng.normal(size=(40_000, 8)) * [9, 8, 7, 6, 5, 1, 1, 1]).tolist()
+    table = spark.createDataFrame(list(enumerate(points)), "row_id long, features array<double>").repartition(4)
+    sent = spark.sparkContext.accumulator(0)
+    search = neighbors._matched
+
+    def counted(cells, rows, asked, *rest):
+        sent.add(len(asked))
+        return search(cells, rows, asked, *rest)
+
+    neighbors._matched = counted
+    try:
+        assert knn_join(table, table, 10, 8, exclude_self=True).count() == 400_000
+    finally:
+        neighbors._matched = search
+    assert 40_000 <= sent.value < 8 * 40_000
