@@ -174,15 +174,7 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 10, se
     base = fitted.score(z.transform(hold)).join(hold.select("row_id", "label_idx"), "row_id")
     base_acc = base.agg(F.avg((argmax("probability") == F.col("label_idx")).cast("double"))).first()[0]
 
-    fr = F.explode(F.sequence(F.lit(0), F.lit(FEATURE_DIM * repeats - 1))).alias("fr")
-    keyed = hold.select("pos", "row_id", "label_idx", "features", fr).withColumn(
-        "feature", (F.col("fr") / F.lit(repeats)).cast("int")).withColumn("rep", F.pmod("fr", F.lit(repeats)))
-    # donor order: a keyed random rank per (feature, repeat) over all holdout rows
-    order = bucketed_rank(keyed.select("fr", "row_id", "features"), ["fr"],
-                          uniform(seed, "perm", F.col("fr"), F.col("row_id")), "row_id", out="dpos")
-    donors = order.select("fr", F.col("dpos").alias("pos"), F.col("features").alias("donor"))
-    swapped = keyed.join(donors, ["fr", "pos"]).withColumn(
-        "features", F.transform("features", lambda x, i: F.when(i == F.col("feature"), F.col("donor")[i]).otherwise(x)))
+    swapped = shuffled_copies(hold, FEATURE_DIM, repeats, seed)
     key = F.struct("row_id", "fr", "label_idx").alias("row_id")
     scored = fitted.score(z.transform(swapped.select(key, "features")))
     fr_col = F.col("row_id.fr")
@@ -199,6 +191,25 @@ def permutation_importance(spark: SparkSession, root: str, repeats: int = 10, se
     return result
 
 
+def shuffled_values(hold: DataFrame, dim: int, repeats: int, seed: int) -> DataFrame:
+    """fr, pos, donor: for each feature and repeat (fr = feature * repeats + repeat) its values in a keyed random order."""
+    fr = F.explode(F.sequence(F.lit(0), F.lit(dim * repeats - 1))).alias("fr")
+    values = hold.select("row_id", "features", fr).select(
+        "fr", "row_id", F.col("features")[(F.col("fr") / F.lit(repeats)).cast("int")].alias("donor"))
+    order = bucketed_rank(values, ["fr"], uniform(seed, "perm", F.col("fr"), F.col("row_id")), "row_id", out="dpos")
+    return order.select("fr", F.col("dpos").alias("pos"), "donor")
+
+
+def shuffled_copies(hold: DataFrame, dim: int, repeats: int, seed: int) -> DataFrame:
+    """The rows (pos, row_id, label_idx, features) once for each fr, with that feature's values shuffled among them.
+
+    Only single values are shuffled for each copy; a row's vector travels once.
+    """
+    feature = (F.col("fr") / F.lit(repeats)).cast("int")
+    return hold.join(shuffled_values(hold, dim, repeats, seed), "pos").withColumn(
+        "features", F.transform("features", lambda x, i: F.when(i == feature, F.col("donor")).otherwise(x)))
+
+
 def write_drop_list(importance: DataFrame, path: str) -> None:
     """One text line per feature: a cross for dropped features, a tick for kept ones, then the score."""
     mark = F.when(F.col("dropped"), F.lit("❌")).otherwise(F.lit("✅"))

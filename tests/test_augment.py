@@ -124,3 +124,20 @@ def test_permutation_importance_and_drop_list(spark, root, tmp_path):
     assert lines.count() == 32
     parsed = {r["feature_index"] for r in parse_drop_lists(lines).collect()}
     assert parsed == set(got.index[got["dropped"]])
+
+
+def test_each_shuffled_copy_changes_one_feature(spark):
+    rows = [(p, 100 + p, p % 2, [float(p), 10.0 * p, 7.0]) for p in range(40)]
+    hold = spark.createDataFrame(rows, "pos long, row_id long, label_idx int, features array<double>")
+    values = A.shuffled_values(hold, 3, 4, 1)
+    assert dict(values.dtypes) == {"fr": "int", "pos": "bigint", "donor": "double"}  # no vectors in this shuffle
+    copies = A.shuffled_copies(hold, 3, 4, 1).toPandas()
+    assert len(copies) == 40 * 12
+    orders = set()
+    for fr, copy in copies.groupby("fr"):
+        now = np.array(copy.sort_values("pos")["features"].tolist())
+        old = np.array([r[3] for r in rows])
+        kept = np.arange(3) != fr // 4
+        assert (now[:, kept] == old[:, kept]).all() and sorted(now[:, fr // 4]) == sorted(old[:, fr // 4])
+        orders.add(tuple(now[:, fr // 4]))
+    assert len(orders) == 4 + 4 + 1
