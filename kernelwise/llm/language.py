@@ -23,8 +23,6 @@ from kernelwise.llm.tokens import text_chunks
 ORDER = 4
 CLASS_BITS = 16
 CLASSES = 1 << CLASS_BITS
-#: N-grams of a language's model, at most: a larger language keeps its most frequent ones.
-MODEL_GRAMS = 1 << 20
 #: Share of a language's own texts that calibration accepts, and the slack beyond them in nats a letter.
 ACCEPTED_SHARE, SLACK = 0.999, 0.3
 #: The share is met to within one text in so many.
@@ -168,22 +166,6 @@ def side_by_side(models: list[list[Level]]) -> list[Level]:
     return levels
 
 
-def _frequent(counts: DataFrame) -> DataFrame:
-    """The n-grams that models keep: all, or the most frequent ones of languages with more than MODEL_GRAMS."""
-    sizes = counts.groupBy("language", F.least("n", F.lit(10_000)).alias("n")).count().collect()  # at most 10,000 rows a language
-    least = {}
-    for language in {r.language for r in sizes}:
-        kept = 0
-        for n, size in sorted(((r.n, r["count"]) for r in sizes if r.language == language), reverse=True):
-            kept += size
-            if kept > MODEL_GRAMS:
-                least[language] = n + 1
-                break
-    for language, n in least.items():
-        counts = counts.where((F.col("language") != language) | (F.col("n") >= n))
-    return counts
-
-
 def train_languages(docs: DataFrame, text: str = "text", language: str = "lang") -> LanguageModel:
     """One model per language from all texts with a language; rows without text or language are ignored.
 
@@ -211,7 +193,8 @@ def train_languages(docs: DataFrame, text: str = "text", language: str = "lang")
         .groupBy("language", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    table = _frequent(counts).toArrow().to_pandas()  # at most MODEL_GRAMS rows a language
+    # Every n-gram once a language: they repeat from text to text, so the table grows with the languages' spelling.
+    table = counts.toArrow().to_pandas()
     table["gram"] = table["gram"].to_numpy(np.int64).view(np.uint64)
     own = {name: rows.sort_values("gram") for name, rows in table.groupby("language")}
     languages = sorted(own)

@@ -184,3 +184,13 @@ def test_pieces_follow_their_probability():
         assert abs(seen[way] / 40_000 - odds / total) < 0.01
     assert set(seen) <= set(expected) and SPACE not in "thing"
     assert len(segment(pieces, list(t or "" for t in ODD_TEXTS), np.zeros(len(ODD_TEXTS)))) == len(ODD_TEXTS)
+
+
+def test_rare_letter_sequences_of_a_large_language_count(spark):
+    """A made-up language with over a million different letter sequences, most of which occur once."""
+    letters = np.random.default_rng(6).integers(0x4E00, 0x9000, (120, 10_000))
+    texts = ["".join(map(chr, row)) for row in letters.tolist()] + ["ba na na"] * 3
+    docs = spark.createDataFrame([(t, "xa") for t in texts], "text string, lang string").repartition(4)
+    model = train_languages(docs)
+    grams = np.unique(letter_grams(texts)[0])
+    assert len(grams) > 1 << 20 and np.array_equal(model.levels[-1].grams, grams)
