@@ -97,3 +97,16 @@ def test_a_query_travels_to_few_blocks(spark):
     finally:
         neighbors._matched = search
     assert 40_000 <= sent.value < 8 * 40_000
+
+
+def test_block_search_holds_few_pairs():
+    """Rows around a query that cannot be among its nearest are dropped during the search."""
+    rng = np.random.default_rng(2)
+    rows, asked = rng.normal(size=(20_000, 24)), rng.normal(size=(2_000, 24))
+    query, row, _ = search_block(
+        np.arange(20_000), rows, np.arange(-2_000, 0), asked, np.full(2_000, np.inf), principal_axes(rows), 5, False
+    )
+    assert len(query) == 5 * 2_000
+    squared = ((asked[:50, None] - rows) ** 2).sum(-1)
+    for q in range(50):
+        assert set(row[query == q]) == set(np.argsort(squared[q])[:5])
