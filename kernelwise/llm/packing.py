@@ -80,11 +80,13 @@ class Packer:
                         break
                 self.pieces.append((int(rows[i, 0]), int(rows[i, 1]), take, self.sequence, offset))
                 offset += take
-                room -= take, 1, max(0, int(rows[i, 1]) + take - max(int(rows[i, 1]), int(rows[i, 3])))
+                start, loss_start = int(rows[i, 1]), int(rows[i, 3])
+                room -= take, 1, max(0, start + take - max(start, loss_start))
                 rows[i, 1] += take
                 rows[i, 2] -= take
-                if rows[i, 2]:
-                    demand[i] = self._demand(rows[i : i + 1])[0]
+                if rest := int(rows[i, 2]):
+                    start += take
+                    demand[i] = rest, 1, max(0, start + rest - max(start, loss_start))
                     weighted[i] = demand[i] / self.limits**2
                 else:
                     alive[i] = False

@@ -16,10 +16,10 @@ import numpy as np
 
 #: Characters encoded at a time, which bounds a worker's memory.
 CHUNK_CHARS = 1_000_000
-#: Characters of cached words after which a worker starts its cache afresh.
+#: Characters of cached words after which a worker drops those that came up only once.
 CACHE_CHARS = 6_000_000
-#: New words encoded in one string.
-JOINED_WORDS = 4_096
+#: New words encoded in one string; the library takes longer for each word of a long one.
+JOINED_WORDS = 64
 
 # A blank inside a run of white space is no safe place to cut, unless a word follows.
 _UNSAFE_BLANK = re.compile(r"\s (?!\S)")
@@ -59,6 +59,29 @@ class WordEncoder:
         self.starts = np.zeros(0, np.int64)
         self.lengths = np.zeros(0, np.int64)
         self.pool = np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)  # whether a word came up after it was learnt
+
+    def _keep(self, words: list[str], flat: np.ndarray, lengths: np.ndarray) -> None:
+        self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
+        self.lengths = np.append(self.lengths, lengths)
+        self.pool = np.append(self.pool, flat)
+        self.again = np.append(self.again, np.zeros(len(words), bool))
+        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
+        self.chars += sum(map(len, words))
+
+    def _known(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of cached words one after another, and where each word starts (with the end)."""
+        lengths = self.lengths[codes]
+        at = np.concatenate([[0], np.cumsum(lengths)])
+        return self.pool[np.repeat(self.starts[codes] - at[:-1], lengths) + np.arange(at[-1])], at
+
+    def _make_room(self) -> None:
+        """Drop words that came up once, or all if the others fill most of the cache."""
+        repeated = [w for w, again in zip(self.codes, self.again.tolist()) if again]
+        flat, at = self._known(np.flatnonzero(self.again))
+        self._clear()
+        if sum(map(len, repeated)) <= CACHE_CHARS // 2:
+            self._keep(repeated, flat, np.diff(at))
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts one after another, and how many each has."""
@@ -78,12 +101,8 @@ class WordEncoder:
         if len(plain) < len(words):
             others = [w for w in words if w[:1] == _BARE or not w.strip() == w != ""]
             more, sizes = self._ids([w[1:] if w[:1] == _BARE else " " + w for w in others])
-            words, flat, lengths = plain + others, np.append(flat, more), np.append(lengths, sizes)
-        self.starts = np.append(self.starts, len(self.pool) + np.cumsum(lengths) - lengths)
-        self.lengths = np.append(self.lengths, lengths)
-        self.pool = np.append(self.pool, flat)
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words))))
-        self.chars += sum(map(len, words))
+            plain, flat, lengths = plain + others, np.append(flat, more), np.append(lengths, sizes)
+        self._keep(plain, flat, lengths)
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after another, and where each text starts (with the end)."""
@@ -103,16 +122,15 @@ class WordEncoder:
                     del words[first]
             ends.append(len(words))
         if self.chars > CACHE_CHARS:
-            self._clear()
+            self._make_room()
         codes = np.fromiter(map(self.codes.get, words, repeat(-1)), np.int64, len(words))
+        self.again[codes[codes >= 0]] = True
         if len(new := np.flatnonzero(codes < 0)):
             unknown = [words[i] for i in new.tolist()]
             self._learn(list(dict.fromkeys(unknown)))
             codes[new] = [self.codes[w] for w in unknown]
-        lengths = self.lengths[codes]
-        before = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.pool[np.repeat(self.starts[codes] - before[:-1], lengths) + np.arange(before[-1])]
-        return ids, before[ends]
+        ids, at = self._known(codes)
+        return ids, at[ends]
 
 
 _ENCODERS: dict[int, WordEncoder] = {}

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kernelwise.llm import tokens
 from kernelwise.llm.packing import Limits, Packer, pack_texts
 from kernelwise.llm.token_files import SequenceFile, read_token_files, write_token_files
 from kernelwise.llm.tokens import WordEncoder, tokenizer_json
@@ -31,6 +32,19 @@ def test_word_encoder_equals_whole_texts(tokenizer):
         assert ids[at[i] : at[i + 1]].tolist() == expected_ids(tokenizer, text)[:-1], repr(text)
 
 
+def test_word_encoder_keeps_repeated_words_when_full(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_CHARS", 400)
+    encoder, learnt = WordEncoder(tokenizer_json()), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda words: learnt.extend(words) or learn(words))
+    for i in range(40):  # made-up words that come up once, and one that is in every text
+        text = f"a{i} again " + " ".join(f"w{i}x{j}" for j in range(20))
+        ids, _ = encoder.encode([text])
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert learnt.count("again") == 1
+    assert len(encoder.codes) < 200
+
+
 def test_packing_places_every_id_once(odd_documents, no_documents, tokenizer):
     rows = pack_texts(odd_documents, tokenizer_json(), limits=Limits(256, 5, 256)).collect()
     texts = {r.doc_id: r.text for r in odd_documents.collect()}
