@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kernelwise.operators import neighbors
-from kernelwise.operators.boxes import Cuts, gaps, principal_axes, search_block
-from kernelwise.operators.neighbors import knn_join, radius_join
+from kernelwise.operators import boxes, neighbors
+from kernelwise.operators.boxes import Cuts, gaps, principal_axes, search_block, search_parts
+from kernelwise.operators.neighbors import kernel_votes, knn_join, radius_join
 from kernelwise.sources.tables import FEATURE_DIM, test_rows as unlabelled_rows, training_rows
 
 
@@ -110,3 +110,23 @@ def test_block_search_holds_few_pairs():
     squared = ((asked[:50, None] - rows) ** 2).sum(-1)
     for q in range(50):
         assert set(row[query == q]) == set(np.argsort(squared[q])[:5])
+
+
+def test_pairs_within_a_radius_come_in_parts_of_bounded_size(monkeypatch):
+    monkeypatch.setattr(boxes, "STEP_PAIRS", 5_000)
+    rows = np.random.default_rng(5).normal(size=(800, 3))
+    ids = np.arange(len(rows))
+    parts = list(search_parts(ids, rows, ids, rows, np.full(len(rows), np.inf), principal_axes(rows), None, False))
+    assert max(len(query) for query, _, _ in parts) <= 2 * 5_000
+    assert len({pair for query, row, _ in parts for pair in zip(query.tolist(), row.tolist())}) == len(rows) ** 2
+
+
+def test_kernel_votes_add_up_all_rows_of_a_class(spark):
+    rng = np.random.default_rng(6)
+    x, label = rng.normal(size=(300, 3)), rng.integers(0, 3, 300)
+    table = spark.createDataFrame([(i, x[i].tolist(), int(label[i])) for i in range(300)], "row_id long, features array<double>, label_idx int")
+    got = np.zeros((300, 3))
+    for query, found, weight in kernel_votes(table, table, 2.0, 3, 3, block_rows=40, query_block_rows=50).collect():
+        got[query, found] += weight
+    weights = np.exp(-2.0 * ((x[:, None] - x[None]) ** 2).sum(2))
+    np.testing.assert_allclose(got, weights @ np.eye(3)[label], rtol=1e-9)
