@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from kernelwise.operators import boxes, neighbors
 from kernelwise.operators.boxes import Cuts, gaps, principal_axes, search_block, search_parts
-from kernelwise.operators.neighbors import kernel_votes, knn_join, radius_join
+from kernelwise.operators.neighbors import kernel_votes, knn_join, neighbour_index, radius_join
 from kernelwise.sources.tables import FEATURE_DIM, test_rows as unlabelled_rows, training_rows
 
 
@@ -130,3 +130,25 @@ def test_kernel_votes_add_up_all_rows_of_a_class(spark):
         got[query, found] += weight
     weights = np.exp(-2.0 * ((x[:, None] - x[None]) ** 2).sum(2))
     np.testing.assert_allclose(got, weights @ np.eye(3)[label], rtol=1e-9)
+
+
+def test_one_index_serves_searches_of_its_own_and_of_other_rows(spark):
+    rng = np.random.default_rng(5)
+    table = lambda first, n: spark.createDataFrame([(first + i, rng.normal(size=3).tolist()) for i in range(n)], "row_id long, features array<double>")
+    rows, others = table(0, 5_000).localCheckpoint(), table(10_000, 300).localCheckpoint()
+    index = neighbour_index(rows, 4, 3)
+    for asked, own in ((rows, True), (others, False)):
+        shared = knn_join(asked, index, 4, 3, exclude_self=own)
+        apart = knn_join(asked.select("*"), rows, 4, 3, exclude_self=own, block_rows=700)
+        assert sorted(shared.collect()) == sorted(apart.collect())
+
+
+def test_uneven_halves_are_not_cut_once_more(spark):
+    # Equal values on the widest axis make one half larger than the other.
+    rng = np.random.default_rng(6)
+    x = np.round(rng.normal(size=(16_384, 2)) * [40, 9])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "row_id long, features array<double>")
+    index = neighbour_index(rows, 4, 2)
+    least = max(len(x) // (4 * spark.sparkContext.defaultParallelism), 1_024)
+    assert (index.cells.count > 0).sum() <= len(x) / least
+    assert index.cells.count.max() <= index.cells.block_rows
